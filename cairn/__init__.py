@@ -16,3 +16,20 @@ The package is organised by role:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Let Python workers run this package's pandas functions without installing it.
+
+    Functions handed to ``applyInPandas`` are pickled with their code, so executors need
+    no copy of the package on their path. Installing the package (or ``--py-files``)
+    works as well.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

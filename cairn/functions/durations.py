@@ -17,23 +17,46 @@ DAY_HMS = r"^(\d+)\s+days?\s+(\d{1,2}):(\d{2}):(\d{2})$"
 MISSING_MARKS = ("", "--")
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("bigint")
+def _sql_literal(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def duration_sql(column_sql: str) -> str:
+    """SQL text of the seconds expression for the column expression ``column_sql``.
+
+    Built as one SQL expression so that a whole table's worth of time columns costs one
+    round trip to the JVM per column when the plan is built.
+    """
+    t = f"trim({column_sql})"
+    hms, hm, dhms = _sql_literal(HMS), _sql_literal(HM), _sql_literal(DAY_HMS)
+
+    def g(p: str, i: int) -> str:
+        return f"CAST(regexp_extract({t}, {p}, {i}) AS BIGINT)"
+
+    return (
+        f"CASE WHEN {t} RLIKE {hms} THEN {g(hms, 1)} * 3600 + {g(hms, 2)} * 60 + {g(hms, 3)} "
+        f"WHEN {t} RLIKE {hm} THEN {g(hm, 1)} * 3600 + {g(hm, 2)} * 60 "
+        f"WHEN {t} RLIKE {dhms} THEN {g(dhms, 1)} * 86400 + {g(dhms, 2)} * 3600 + {g(dhms, 3)} * 60 + {g(dhms, 4)} "
+        f"ELSE CAST(NULL AS BIGINT) END"
+    )
 
 
 def duration_seconds(col: Column | str) -> Column:
-    """Seconds as bigint, or NULL for missing or unreadable text."""
-    t = F.trim(F.col(col) if isinstance(col, str) else col)
+    """Seconds as bigint, or NULL for missing or unreadable text.
+
+    ``col`` is a column name (fast path: one SQL expression) or a Column.
+    """
+    if isinstance(col, str):
+        return F.expr(duration_sql(f"`{col}`"))
+    t = F.trim(col)
+
+    def g(p: str, i: int) -> Column:
+        return F.regexp_extract(t, p, i).cast("bigint")
+
     return (
-        F.when(t.rlike(HMS), _group(t, HMS, 1) * 3600 + _group(t, HMS, 2) * 60 + _group(t, HMS, 3))
-        .when(t.rlike(HM), _group(t, HM, 1) * 3600 + _group(t, HM, 2) * 60)
-        .when(
-            t.rlike(DAY_HMS),
-            _group(t, DAY_HMS, 1) * 86400
-            + _group(t, DAY_HMS, 2) * 3600
-            + _group(t, DAY_HMS, 3) * 60
-            + _group(t, DAY_HMS, 4),
-        )
+        F.when(t.rlike(HMS), g(HMS, 1) * 3600 + g(HMS, 2) * 60 + g(HMS, 3))
+        .when(t.rlike(HM), g(HM, 1) * 3600 + g(HM, 2) * 60)
+        .when(t.rlike(DAY_HMS), g(DAY_HMS, 1) * 86400 + g(DAY_HMS, 2) * 3600 + g(DAY_HMS, 3) * 60 + g(DAY_HMS, 4))
         .otherwise(F.lit(None).cast("bigint"))
     )
 
@@ -42,7 +65,7 @@ def is_unreadable(col: Column | str) -> Column:
     """True when text is present (not NULL, empty or a missing mark) yet does not parse."""
     c = F.col(col) if isinstance(col, str) else col
     t = F.trim(c)
-    return c.isNotNull() & ~t.isin(*MISSING_MARKS) & duration_seconds(c).isNull()
+    return c.isNotNull() & ~t.isin(*MISSING_MARKS) & duration_seconds(col).isNull()
 
 
 def seconds_to_interval(seconds: Column) -> Column:

@@ -68,21 +68,27 @@ def interpolate(seg_prefix: str, u: Column, names: Sequence[str]) -> list[Column
 def points_at(av: DataFrame, requests: DataFrame, keys: Sequence[str], at: str = "at_d") -> DataFrame:
     """Points at 2D distances ``requests[at]`` along each line.
 
-    A distance of 0 (or less) gives the first vertex; otherwise the point lies on the
-    segment with ``d0 < at <= d1`` and positive length, interpolated linearly, so a
-    zero-length segment never holds a point unless it is a vertex. Distances beyond the
-    line's length give no row. ``requests`` holds ``keys``, ``at`` and any request columns.
+    A distance at or before the first vertex's ``d`` gives the first vertex; otherwise
+    the point lies on the segment with ``d0 < at <= d1`` and positive length,
+    interpolated linearly, so a zero-length segment never holds a point unless it is a
+    vertex. Distances beyond the line's end give no row. ``requests`` holds ``keys``,
+    ``at`` and any request columns. Any strictly increasing measure can stand in for
+    ``d`` (for example published miles or elapsed seconds).
     """
     ords = _cols(av, ORDINATES)
     seg = segments(av, keys).where(F.col("len") > 0)
     req_cols = [c for c in requests.columns if c not in keys]
-    inner = requests.where(F.col(at) > 0).join(seg, list(keys)).where(
+    inner = requests.join(seg, list(keys)).where(
         (F.col("d0") < F.col(at)) & (F.col(at) <= F.col("d1"))
     )
     u = (F.col(at) - F.col("d0")) / F.col("len")
     on_segments = inner.select(*keys, *req_cols, *[lerp(F.col(f"{c}0"), F.col(f"{c}1"), u).alias(c) for c in ords])
-    first = av.where(F.col("vidx") == 1).select(*keys, *ords)
-    at_start = requests.where(F.col(at) <= 0).join(first, list(keys)).select(*keys, *req_cols, *ords)
+    first = av.where(F.col("vidx") == 1).select(*keys, F.col("d").alias("_d_first"), *ords)
+    at_start = (
+        requests.join(first, list(keys))
+        .where(F.col(at) <= F.col("_d_first"))
+        .select(*keys, *req_cols, *ords)
+    )
     return on_segments.unionByName(at_start)
 
 
