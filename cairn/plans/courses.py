@@ -73,26 +73,24 @@ def elevation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def elevation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     d = base.draped(spark, data_dir)
     w = Window.partitionBy("course_id", "part").orderBy("seq")
-    steps = elevation.height_changes(d, ["course_id"], ["seq"]).withColumn(
-        "_step", F.hypot(F.col("x") - F.lag("x").over(w), F.col("y") - F.lag("y").over(w))
+    dx, dy = F.col("x") - F.lag("x").over(w), F.col("y") - F.lag("y").over(w)
+    # A step with a missing height at either end counts as level, so the 3D length
+    # never falls below the 2D length of the same line.
+    dz = F.coalesce(F.col("z") - F.lag("z").over(w), F.lit(0.0))
+    steps = elevation.height_changes(d, ["course_id"], ["seq"]).select(
+        "course_id", "z", "change_m",
+        F.hypot(dx, dy).alias("_step"),
+        F.sqrt(F.pow(dx, 2) + F.pow(dy, 2) + F.pow(dz, 2)).alias("_s3"),
     )
-    flat = steps.groupBy("course_id").agg(
+    # One aggregation per course gives both lengths, the climb and the counts.
+    return steps.groupBy("course_id").agg(
         F.coalesce(F.sum("_step"), F.lit(0.0)).alias("length_m"),
-        F.count(F.lit(1)).alias("vertices"),
-        F.count(F.when(F.col("z").isNull(), 1)).alias("no_height"),
+        F.coalesce(F.sum("_s3"), F.lit(0.0)).alias("length_3d_m"),
+        (F.coalesce(F.sum("_step"), F.lit(0.0)) / METRES_PER_MILE).alias("miles"),
         (F.lit(FEET_PER_METRE) * F.sum(F.when(F.col("change_m") > 0, F.col("change_m")))).alias("gain_ft"),
         (F.lit(FEET_PER_METRE) * F.sum(F.when(F.col("change_m") < 0, F.col("change_m")))).alias("descent_ft"),
-    )
-    high = d.where(F.col("z").isNotNull())
-    step3 = F.sqrt(
-        F.pow(F.col("x") - F.lag("x").over(w), 2) + F.pow(F.col("y") - F.lag("y").over(w), 2)
-        + F.pow(F.col("z") - F.lag("z").over(w), 2)
-    )
-    solid = high.withColumn("_s3", step3).groupBy("course_id").agg(F.coalesce(F.sum("_s3"), F.lit(0.0)).alias("length_3d_m"))
-    return flat.join(solid, "course_id", "left").select(
-        "course_id", "length_m", F.coalesce("length_3d_m", F.lit(0.0)).alias("length_3d_m"),
-        (F.col("length_m") / METRES_PER_MILE).alias("miles"),
-        "gain_ft", "descent_ft", "vertices", "no_height",
+        F.count(F.lit(1)).alias("vertices"),
+        F.count(F.when(F.col("z").isNull(), 1)).alias("no_height"),
     )
 
 
