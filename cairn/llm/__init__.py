@@ -14,5 +14,5 @@ Each module holds one operator on DataFrames and the job that applies it to the
 * ``pieces``     - encoding to and decoding from a SentencePiece vocabulary
 * ``chat``       - reply trees formatted as conversations
 
-``words`` and ``storage`` hold what they share.
+``words``, ``parts`` and ``storage`` hold what they share.
 """

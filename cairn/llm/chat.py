@@ -49,12 +49,12 @@ def choose_paths(messages: DataFrame) -> DataFrame:
     ring belong to no way from a root and are left out.
     """
     start = messages.select(
-        "tree", "message", F.col("parent").alias("above"), F.coalesce("score", F.lit(0.0)).alias("sum"), F.lit(1).alias("steps")
+        "tree", "message", F.col("parent").alias("above"), F.coalesce("score", F.lit(0.0)).alias("sum"), F.lit(1).cast("long").alias("steps")
     )
     jumps = [stored(start)]
-    while jumps[-1].where("above is not null").limit(1).count():
-        if len(jumps) > 40:
-            break  # longer than any tree: only rings are left
+    left, before = jumps[-1].where("above is not null").count(), None
+    # Once a round reaches no more roots, only rings are left.
+    while left and left != before:
         upper = jumps[-1].select(
             "tree", F.col("message").alias("above"), F.col("above").alias("next"), F.col("sum").alias("more"), F.col("steps").alias("further")
         )
@@ -72,6 +72,7 @@ def choose_paths(messages: DataFrame) -> DataFrame:
                 )
             )
         )
+        left, before = jumps[-1].where("above is not null").count(), left
     parents = start.select("tree", F.col("above").alias("message"))
     rooted = jumps[-1].where("above is null")
     leaves = rooted.join(parents, ["tree", "message"], "left_anti")
@@ -80,8 +81,8 @@ def choose_paths(messages: DataFrame) -> DataFrame:
     way = best
     for jump in reversed(jumps):
         above = way.join(jump.where("above is not null"), ["tree", "message"])
-        way = way.unionAll(above.select("tree", F.col("above").alias("message")))
-    way = way.distinct().join(rooted.select("tree", "message", F.col("steps").alias("depth")), ["tree", "message"])
+        way = stored(way.unionAll(above.select("tree", F.col("above").alias("message"))).distinct())
+    way = way.join(rooted.select("tree", "message", F.col("steps").alias("depth")), ["tree", "message"])
     return messages.join(way, ["tree", "message"])
 
 

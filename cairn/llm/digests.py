@@ -22,30 +22,26 @@ BUCKETS = 64
 class DigestIndex:
     """Distinct texts by digest, each with the key of the row that stays and its copies.
 
-    The table is bucketed, so it needs a name in the catalog; ``path`` holds its files.
+    The files below ``path`` outlive the session. Bucketed tables need a name in the catalog,
+    so a session that opens an index again gives them one: ``name``.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, name: str, path: str, key_type: str = "bigint", buckets: int = BUCKETS):
         self.spark, self.name, self.path, self.buckets = spark, name, path, buckets
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} (text_sha256 STRING, keep_id {key_type}, group_size BIGINT) USING parquet"
+            f" CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {buckets} BUCKETS LOCATION '{path}'"
+        )
 
-    def groups(self) -> DataFrame | None:
-        """The rows of the index, or None before the first batch."""
-        return self.spark.table(self.name) if self.spark.catalog.tableExists(self.name) else None
+    def groups(self) -> DataFrame:
+        """The rows of the index."""
+        return self.spark.table(self.name)
 
     def add(self, digests: DataFrame) -> None:
         """Append the texts of a batch (``text_sha256``, ``keep_id``, ``group_size``) not yet known."""
-        known = self.groups()
-        if known is not None:
-            digests = digests.join(known.hint("merge"), "text_sha256", "left_anti")
-        (
-            digests.repartition(self.buckets, "text_sha256")
-            .write.format("parquet")
-            .option("path", self.path)
-            .bucketBy(self.buckets, "text_sha256")
-            .sortBy("text_sha256")
-            .mode("append")
-            .saveAsTable(self.name)
-        )
+        new = digests.join(self.groups().hint("merge"), "text_sha256", "left_anti")
+        new = new.select("text_sha256", "keep_id", "group_size").repartition(self.buckets, "text_sha256")
+        new.write.insertInto(self.name)
 
 
 def with_digest(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -76,9 +72,9 @@ def find_copies(documents: DataFrame, index: DigestIndex, key: str = "doc_id", t
     )
 
 
-def new_index(spark: SparkSession) -> DigestIndex:
+def new_index(spark: SparkSession, key_type: str = "bigint") -> DigestIndex:
     """An empty index in the shared folder, under a name that no other run uses."""
-    return DigestIndex(spark, f"digests_{uuid.uuid4().hex}", shared_folder(spark))
+    return DigestIndex(spark, f"digests_{uuid.uuid4().hex}", shared_folder(spark), key_type)
 
 
 def copies_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
