@@ -8,12 +8,15 @@ in one part, and as keys are hashes, all parts are about as long.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
+from cairn.llm.words import mixed
+
 # A filter of keys has 2**FILTER_BITS bits (16 MB), however many keys it is asked to hold.
 FILTER_BITS = 27
 
@@ -67,32 +70,48 @@ def at_most_twice(keys: np.ndarray) -> np.ndarray:
     return keys[np.concatenate([np.ones(min(2, len(keys)), bool), keys[2:] != keys[:-2]])]
 
 
+class Filter(NamedTuple):
+    """Bits as bytes, and the number of a key's leading bits that choose its region among them."""
+
+    table: np.ndarray
+    leading: int
+
+
+def _cells(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two places of each key in a region of ``size`` bits."""
+    return mixed(keys) & np.uint64(size - 1), keys & np.uint64(size - 1)
+
+
 def repeated_keys(parts: DataFrame, bits: int = FILTER_BITS) -> Broadcast:
-    """Broadcast a filter of the keys that stand at least twice in ``part`` and ``keys`` (sorted uint64).
+    """Broadcast a ``Filter`` of the keys that stand at least twice in ``part`` and ``keys`` (sorted uint64).
 
-    ``parts`` is cut by ``part_bits``. The filter is a bit map of fixed size over the
-    keys' leading bits: it knows every repeated key, and wrongly knows a share of the
-    others that grows with the number of repeated keys. Users must check what it lets pass.
+    ``parts`` is cut by ``part_bits``. The filter has a fixed size: it knows every repeated
+    key, and wrongly knows a share of the others that grows with the number of repeated
+    keys. Users must check what it lets pass.
     """
     spark = parts.sparkSession
     leading = part_bits(spark)
-    shift = np.uint64(64 - bits)
+    size = 1 << (bits - leading)
 
     def mark(part: int, rows: list[tuple]) -> Iterator[tuple]:
         keys = np.sort(np.concatenate([np.frombuffer(row[0], np.uint64) for row in rows]))
-        cells = np.zeros(1 << (bits - leading), bool)
-        again = keys[1:][keys[1:] == keys[:-1]] >> shift
-        cells[again.astype(np.int64) - (part << (bits - leading))] = True
+        cells = np.zeros(size, bool)
+        for places in _cells(keys[1:][keys[1:] == keys[:-1]], size):
+            cells[places] = True
         yield part, np.packbits(cells).tobytes()
 
-    size = 1 << (bits - leading - 3)
     table = np.zeros(1 << (bits - 3), np.uint8)
     for row in merged(parts, mark, "part int,cells binary").toLocalIterator():
-        table[row["part"] * size : (row["part"] + 1) * size] = np.frombuffer(row["cells"], np.uint8)
-    return spark.sparkContext.broadcast(table)
+        table[row["part"] * size // 8 : (row["part"] + 1) * size // 8] = np.frombuffer(row["cells"], np.uint8)
+    return spark.sparkContext.broadcast(Filter(table, leading))
 
 
-def known(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def known(repeated: Filter, keys: np.ndarray) -> np.ndarray:
     """True for the keys that a filter of ``repeated_keys`` holds."""
-    cell = keys >> np.uint64(64 - (len(table).bit_length() + 2))
-    return (table[cell >> np.uint64(3)] >> (np.uint8(7) - (cell & np.uint64(7)).astype(np.uint8))) & 1 > 0
+    size = len(repeated.table) * 8 >> repeated.leading
+    region = (keys >> np.uint64(64 - repeated.leading)) * np.uint64(size)
+    found = np.ones(len(keys), bool)
+    for places in _cells(keys, size):
+        bit = region + places
+        found &= (repeated.table[bit >> np.uint64(3)] >> (np.uint8(7) - (bit & np.uint64(7)).astype(np.uint8))) & 1 > 0
+    return found

@@ -2,14 +2,16 @@
 
 A document's set holds its word shingles. Two documents link when their sets' Jaccard
 similarity reaches a threshold; linked documents form groups. The join works on a matrix
-of tokens (shingles) and groups of similar sets:
+that says which sets belong to which groups of similar sets:
 
-1. Shingles are ordered from rare to common. Two sets that link share one of their first
-   few shingles, so only documents that share such a shingle are looked at further.
-2. Equal sets become one. Sets with the same smallest hash, most likely similar, form
-   groups of bounded size, and the matrix says which groups hold which first shingles.
-3. Two groups that share a shingle meet in one task. A set is compared with the other
-   group's members only if its overlap with the union of their shingles is large enough.
+1. A set is cut by hash into more parts than two linked sets can differ in, so they agree in
+   at least one. Each part gives a signature; sets without a common signature never meet.
+2. Equal sets become one. Each signature belongs to the group that its smallest set is in,
+   and all sets with the signature are members of that group too.
+3. A group's task holds the union of its members' shingles. A set is compared with the other
+   members only if its overlap with that union is large enough. Groups of more than
+   ``GROUP`` sets are cut into chunks, and all chunks are first compared with one of them;
+   the others meet only where that has left sets with a common signature apart.
 
 Only links that join what was apart leave a task, so a group of n copies costs about n
 links, and the groups follow from the links by repeated joins.
@@ -22,21 +24,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.parts import at_most_twice, cut, known, merged, part_bits, repeated_keys
+from cairn.llm.parts import at_most_twice, cut, known, part_bits, repeated_keys
 from cairn.llm.storage import keep_rows, stored
 from cairn.llm.words import Slice, find_words, lower_cased, mixed, slices, span_hashes, window_hashes
 from cairn.sources.tables import read_table
 
 # Words in a shingle and the least similarity in percent.
 WIDTH, PERCENT = 5, 80
-# Sets in one group of the matrix.
-GROUP = 256
-# Shingle frequencies are estimated in 2**COUNTER_BITS counters.
-COUNTER_BITS = 18
+# Sets in one chunk of a group.
+GROUP = 512
 
 
 def shingle_sets(part: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,157 +60,144 @@ def shingle_sets(part: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[new], np.searchsorted(rows[new], np.arange(len(part.bounds)))
 
 
-def _frequencies(texts: DataFrame, width: int) -> Broadcast:
-    """Broadcast estimated numbers of documents by the leading bits of a shingle's hash."""
-    size, pieces = 1 << COUNTER_BITS, 16
+def signatures(keys: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of sets of sorted shingles, and the number of each one's set.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                keys, _ = shingle_sets(part, width)
-                total += np.bincount((keys >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=size)
-        rows = [x.tobytes() for x in total.reshape(pieces, -1)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(pieces), pa.int32()), pa.array(rows)], ["part", "counts"])
-
-    def add(part: int, rows: list[tuple]) -> Iterator[tuple]:
-        yield part, sum(np.frombuffer(row[0], np.int64) for row in rows).tobytes()
-
-    counted = texts.select("text").mapInArrow(count, "part int, counts binary")
-    rows = {row["part"]: row["counts"] for row in merged(counted, add, "part int,counts binary").collect()}
-    total = b"".join(rows.get(k, bytes(8 * size // pieces)) for k in range(pieces))
-    return texts.sparkSession.sparkContext.broadcast(np.frombuffer(total, np.int64))
-
-
-def _first(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """How many of a set's first shingles hold one of any set that links with it."""
-    return sizes - (sizes * percent + 99) // 100 + 1
-
-
-def _ordered(keys: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of each text from rare to common, and each key's rank within its text."""
-    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    order = np.lexsort((keys, counts[keys >> np.uint64(64 - COUNTER_BITS)], rows))
-    return keys[order], np.arange(len(keys)) - bounds[rows]
-
-
-def _fingerprints(texts: DataFrame, width: int, percent: int) -> tuple[DataFrame, Broadcast]:
-    """For each row its set's size and name and, if it may link, its shingles from rare to common.
-
-    Also returns the filter of the first shingles that several rows share.
+    Sets whose similarity is at least ``percent`` have a signature in common. Sizes fall into
+    classes in which the largest is 100 / ``percent`` times the smallest, so linked sets are
+    of one class or of neighbours. A set has signatures for both pairs of neighbours.
     """
-    counts = _frequencies(texts, width)
+    sizes = np.diff(bounds)
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    least = percent / 100
+    of_size = np.floor(np.log(np.maximum(sizes, 1)) / -np.log(least) + 1e-9).astype(np.int64) if percent < 100 else sizes
+    found = []
+    for level in (of_size, of_size + 1):
+        largest = np.floor(least ** -(level + 1.0) * (1 + 1e-9)) if percent < 100 else sizes
+        differ = np.floor((1 - least) / (1 + least) * 2 * largest + 1e-9).astype(np.int64)
+        # So many parts may be empty without being the ones that agree.
+        spare = -(-differ // 8)
+        parts = differ + 1 + spare
+        part = (((keys >> np.uint64(32)) * parts[rows].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
+        first = np.flatnonzero(np.append(True, (np.diff(rows) != 0) | (np.diff(part) != 0))[: len(keys)])
+        owner, part = rows[first], part[first]
+        total = np.add.reduceat(mixed(keys), first) if len(first) else keys
+        filled = np.bincount(owner, minlength=len(sizes))
+        scarce = np.flatnonzero((parts - filled > spare) & (sizes > 0))
+        # Sets with more empty parts have signatures for these too.
+        every = np.repeat(scarce, parts[scarce])
+        place = np.arange(len(every)) - np.repeat(np.cumsum(parts[scarce]) - parts[scarce], parts[scarce])
+        empty = ~np.isin(every << 32 | place, owner << 32 | part)
+        owner, part = np.append(owner, every[empty]), np.append(part, place[empty])
+        total = np.append(total, np.zeros(empty.sum(), np.uint64))
+        found.append((mixed(total + mixed((level[owner] << 32 | part).astype(np.uint64))), owner))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _fingerprints(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """For each row its set's size and name (``node``) and, if it may link, its shingles and shared signatures."""
     bits = part_bits(texts.sparkSession)
 
-    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(0)):
-                keys, bounds = shingle_sets(part, width)
-                keys, rank = _ordered(keys, bounds, counts.value)
-                most = np.repeat(_first(np.diff(bounds), percent), np.diff(bounds))
-                found = at_most_twice(np.sort(keys[rank < most]))
+                found = at_most_twice(np.sort(signatures(*shingle_sets(part, width), percent)[0]))
                 parts = [(k, found[s].tobytes()) for k, s in cut(found, bits)]
                 columns = [pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["part", "keys"])
 
-    shared = repeated_keys(texts.select("text").mapInArrow(firsts, "part int, keys binary"))
+    shared = repeated_keys(texts.select("text").mapInArrow(sign, "part int, keys binary"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(2)):
                 keys, bounds = shingle_sets(part, width)
-                keys, rank = _ordered(keys, bounds, counts.value)
-                sizes = np.diff(bounds)
-                asked = (rank < np.repeat(_first(sizes, percent), sizes)) & known(shared.value, keys)
-                total = np.zeros((3, len(keys) + 1), np.uint64)
-                for k, x in enumerate((keys, mixed(keys), asked)):
+                signed, owners = signatures(keys, bounds, percent)
+                asked = known(shared.value, signed)
+                signed, owners = signed[asked], owners[asked]
+                signed = signed[np.argsort(owners, kind="stable")]
+                at = np.append(0, np.cumsum(np.bincount(owners, minlength=len(bounds) - 1)))
+                total = np.zeros((2, len(keys) + 1), np.uint64)
+                for k, x in enumerate((keys, mixed(keys))):
                     np.cumsum(x, dtype=np.uint64, out=total[k, 1:])
-                one, two, any_asked = np.diff(total[:, bounds], axis=1)
-                names, tokens, like = [], [], []
-                for k, n in enumerate(sizes):
-                    names.append(one[k].tobytes() + two[k].tobytes() if n else None)
-                    own = keys[bounds[k] : bounds[k + 1]] if any_asked[k] else None
-                    tokens.append(None if own is None else own.tobytes())
-                    like.append(None if own is None else int(mixed(own).min().astype(np.int64)))
-                ids = [c.slice(part.first, len(sizes)) for c in batch.columns[:2]]
-                made = [pa.array(sizes), pa.array(names, pa.binary()), pa.array(tokens, pa.binary()), pa.array(like, pa.int64())]
-                fields = ["doc_id", "row", "n_shingles", "node", "shingles", "likeness"]
-                yield pa.RecordBatch.from_arrays([*ids, *made], fields)
+                one, two = np.diff(total[:, bounds], axis=1)
+                names, tokens, common = [], [], []
+                for k in range(len(bounds) - 1):
+                    names.append(one[k].tobytes() + two[k].tobytes() if bounds[k + 1] > bounds[k] else None)
+                    some = at[k + 1] > at[k]
+                    tokens.append(keys[bounds[k] : bounds[k + 1]].tobytes() if some else None)
+                    common.append(signed[at[k] : at[k + 1]].view(np.int64) if some else None)
+                ids = [c.slice(part.first, len(names)) for c in batch.columns[:2]]
+                made = [pa.array(names, pa.binary()), pa.array(tokens, pa.binary()), pa.array(common, pa.list_(pa.int64()))]
+                fields = ["doc_id", "row", "n_shingles", "node", "shingles", "signatures"]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(np.diff(bounds)), *made], fields)
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, row long, n_shingles long, node binary, shingles binary, likeness long"
-    return stored(texts.select("doc_id", "row", "text").mapInArrow(describe, schema)), shared
-
+    schema = f"doc_id {kind}, row long, n_shingles long, node binary, shingles binary, signatures array<long>"
+    return stored(texts.select("doc_id", "row", "text").mapInArrow(describe, schema))
 
-def _firsts_of_groups(sets: DataFrame, shared: Broadcast, percent: int) -> DataFrame:
-    """The matrix: each repeated first shingle with each group (``team``) that holds it."""
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            teams, tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for team, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                keys = np.frombuffer(shingles, np.uint64)
-                keys = keys[: _first(np.int64(len(keys)), percent)]
-                tokens.append(keys[known(shared.value, keys)].view(np.int64))
-                teams.append(np.full(len(tokens[-1]), team))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (tokens, teams)], ["token", "team"])
-
-    return sets.select("team", "shingles").mapInArrow(explode, "token long, team long").distinct()
-
-
-def _links(sides: tuple[list[np.ndarray], list[np.ndarray]], percent: int) -> list[tuple[int, int]]:
-    """Links between sets of two groups, or within one if they are the same, that join what was apart.
-
-    Sets are numbered through both groups; the first group's come first.
-    """
-    left, right = sides
-    same = left is right
-    offset = 0 if same else len(left)
-    owners = np.repeat(np.arange(len(right)), [len(x) for x in right])
-    union = np.concatenate(right)
+def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between sets of sorted shingles that join what was apart, as pairs of their numbers."""
+    sizes = np.array([len(x) for x in sets])
+    union = np.concatenate(sets)
     order = np.argsort(union, kind="stable")
-    union, owners = union[order], owners[order]
-    sizes = np.array([len(x) for x in right])
-    label = np.arange(offset + len(right))
+    union, owners = union[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    label = np.arange(len(sets))
     links = []
-    for k, own in enumerate(left):
-        if (label[offset:] == label[k]).all():
-            continue
+    for k, own in enumerate(sets):
+        if (label == label[k]).all():
+            break
         start, end = np.searchsorted(union, own), np.searchsorted(union, own, "right")
-        if 100 * (end > start).sum() < percent * len(own):
-            continue
         count = end - start
+        # Shingles that another member has too.
+        if 100 * (count > 1).sum() < percent * len(own):
+            continue
         places = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-        overlap = np.bincount(owners[places], minlength=len(right))
-        for other in np.flatnonzero(100 * overlap >= percent * (len(own) + sizes - overlap)) + offset:
+        overlap = np.bincount(owners[places], minlength=len(sets))
+        for other in np.flatnonzero(100 * overlap >= percent * (len(own) + sizes - overlap)):
             if label[other] != label[k]:
                 links.append((k, int(other)))
                 label[label == label[other]] = label[k]
     return links
 
 
-def _link_groups(sets: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
-    """Compare the groups that share a first shingle; return links between sets as ``a`` and ``b``."""
-    other = matrix.select("token", F.col("team").alias("with"))
-    pairs = matrix.join(other, "token").where("team <= with").select("team", "with").distinct()
-    # Both groups' members go to the task of their pair.
-    sides = pairs.select("team", "with", F.explode(F.array_distinct(F.array("team", "with"))).alias("from"))
-    members = sides.join(sets.select(F.col("team").alias("from"), "node", "shingles"), "from")
+def _compare(members: DataFrame, sets: DataFrame, percent: int, all_chunks: bool) -> DataFrame:
+    """Links (``a``, ``b``) between the sets of each group in ``members`` (``team``, ``node``).
+
+    Each chunk of a large group is compared with its first one only, or with all others.
+    """
+    sizes = members.groupBy("team").agg(F.ceil(F.count("*") / GROUP).alias("chunks"))
+    placed = members.join(sizes, "team").withColumn("own", F.pmod(F.xxhash64("node"), "chunks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
+    alone = F.array(F.lit(0).cast("long"))
+    partners = F.when(F.col("chunks") == 1, alone).when(F.lit(all_chunks) | (F.col("own") == 0), F.array_except(every, F.array("own")))
+    met = placed.withColumn("other", F.explode(partners.otherwise(alone)))
+    met = met.select("node", "team", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        first = frame["from"] == frame["team"]
-        left = frame[first]
-        groups = [[np.frombuffer(x, np.uint64) for x in left["shingles"]]]
-        nodes = list(left["node"])
-        if frame["team"].iat[0] == frame["with"].iat[0]:
-            groups.append(groups[0])
-        else:
-            groups.append([np.frombuffer(x, np.uint64) for x in frame["shingles"][~first]])
-            nodes += list(frame["node"][~first])
-        links = _links((groups[0], groups[1]), percent) if all(groups) else []
+        nodes = list(frame["node"])
+        links = _links([np.frombuffer(x, np.uint64) for x in frame["shingles"]], percent)
         return pd.DataFrame([(nodes[a], nodes[b]) for a, b in links], columns=["a", "b"])
 
-    return members.groupBy("team", "with").applyInPandas(compare, "a binary, b binary")
+    whole = met.join(sets.select("node", "shingles"), "node")
+    return whole.groupBy("team", "low", "high").applyInPandas(compare, "a binary, b binary")
+
+
+def _link_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """Links between distinct sets (``node``, ``shingles``, ``signatures``) that are similar, enough to join all groups."""
+    # Similar sets mostly have the same smallest shingle.
+    likeness = F.expr("substring(shingles, 1, 8)").alias("likeness")
+    signed = stored(sets.select("node", likeness, F.explode("signatures").alias("signature")))
+    homes = signed.groupBy("signature").agg(F.min(F.struct("node", "likeness"))["likeness"].alias("team"), F.count("*").alias("n"))
+    matrix = signed.drop("likeness").join(homes.where("n > 1").drop("n"), "signature")
+    links = stored(_compare(matrix.select("team", "node").distinct(), sets, percent, all_chunks=False))
+    # Groups of several chunks, and in them the signatures whose sets are not all joined yet.
+    large = matrix.select("team", "node").distinct().groupBy("team").count().where(F.col("count") > GROUP).select("team")
+    rest = matrix.join(large, "team").join(connect(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = rest.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    rest = stored(rest.join(apart.select("signature"), "signature").select("team", "node").distinct())
+    return links.unionAll(_compare(rest, sets, percent, all_chunks=True))
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -244,18 +230,13 @@ def group_similar(documents: DataFrame, width: int = WIDTH, percent: int = PERCE
     nothing; equal rows are one document. The group of rows that have no ``doc_id`` has none.
     """
     texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
-    described, shared = _fingerprints(texts, width, percent)
-    distinct = described.where("shingles is not null").groupBy("node").agg(
-        F.first("shingles").alias("shingles"), F.first("likeness").alias("likeness")
-    )
-    distinct = stored(distinct)
-    teams = distinct.groupBy("likeness").agg(F.ceil(F.count("*") / GROUP).alias("teams"))
-    team = F.xxhash64("likeness", F.pmod(F.xxhash64("node"), "teams")).alias("team")
-    sets = stored(distinct.join(teams, "likeness").select("node", "shingles", team))
-    roots = connect(_link_groups(sets, _firsts_of_groups(sets, shared, percent), percent))
+    described = _fingerprints(texts, width, percent)
+    # Copies have equal sets; one row of each is enough.
+    sets = described.where("shingles is not null").select("node", "shingles", "signatures").dropDuplicates(["node"])
+    roots = connect(_link_sets(stored(sets), percent))
     # A text without words is a group of its own.
     own = F.coalesce("node", F.encode(F.col("row").cast("string"), "UTF-8"))
-    rooted = described.drop("shingles", "likeness").join(roots, "node", "left").withColumn("root", F.coalesce("root", own))
+    rooted = described.drop("shingles", "signatures").join(roots, "node", "left").withColumn("root", F.coalesce("root", own))
     smallest = rooted.groupBy("root").agg(F.min(F.struct("doc_id", "row")).alias("least"), F.min("doc_id").alias("component_id"))
     joined = rooted.join(smallest, "root")
     first = F.struct("doc_id", "row") == F.col("least")
