@@ -8,17 +8,18 @@ in one part, and as keys are hashes, all parts are about as long.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.llm.words import mixed
+from cairn.llm.words import marked, mixed
 
 # A filter of keys has 2**FILTER_BITS bits (16 MB), however many keys it is asked to hold.
 FILTER_BITS = 27
+# Bits set for each key.
+PROBES = 4
 
 
 def part_bits(spark: SparkSession) -> int:
@@ -70,22 +71,22 @@ def at_most_twice(keys: np.ndarray) -> np.ndarray:
     return keys[np.concatenate([np.ones(min(2, len(keys)), bool), keys[2:] != keys[:-2]])]
 
 
-class Filter(NamedTuple):
-    """Bits as bytes, and the number of a key's leading bits that choose its region among them."""
+def place(keys: np.ndarray, probe: int, size: int) -> np.ndarray:
+    """The bit that a probe of each key looks at in a region of ``size`` bits, a power of two."""
+    spread = mixed(keys)
+    return (spread + np.uint64(probe) * ((spread >> np.uint64(32)) | np.uint64(1))) & np.uint64(size - 1)
 
-    table: np.ndarray
-    leading: int
 
-
-def _cells(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two places of each key in a region of ``size`` bits."""
-    return mixed(keys) & np.uint64(size - 1), keys & np.uint64(size - 1)
+def are_set(table: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """True for the places whose bit is set in a table of bytes."""
+    return (table[bits >> np.uint64(3)] >> (np.uint8(7) - (bits & np.uint64(7)).astype(np.uint8))) & 1 > 0
 
 
 def repeated_keys(parts: DataFrame, bits: int = FILTER_BITS) -> Broadcast:
-    """Broadcast a ``Filter`` of the keys that stand at least twice in ``part`` and ``keys`` (sorted uint64).
+    """Broadcast a filter of the keys that stand at least twice in ``part`` and ``keys`` (sorted uint64).
 
-    ``parts`` is cut by ``part_bits``. The filter has a fixed size: it knows every repeated
+    ``parts`` is cut by ``part_bits``. The filter is bits as bytes, with the number of leading
+    bits that choose a key's region among them. It has a fixed size: it knows every repeated
     key, and wrongly knows a share of the others that grows with the number of repeated
     keys. Users must check what it lets pass.
     """
@@ -96,22 +97,23 @@ def repeated_keys(parts: DataFrame, bits: int = FILTER_BITS) -> Broadcast:
     def mark(part: int, rows: list[tuple]) -> Iterator[tuple]:
         keys = np.sort(np.concatenate([np.frombuffer(row[0], np.uint64) for row in rows]))
         cells = np.zeros(size, bool)
-        for places in _cells(keys[1:][keys[1:] == keys[:-1]], size):
-            cells[places] = True
+        again = keys[1:][keys[1:] == keys[:-1]]
+        for probe in range(PROBES):
+            cells[place(again, probe, size)] = True
         yield part, np.packbits(cells).tobytes()
 
     table = np.zeros(1 << (bits - 3), np.uint8)
     for row in merged(parts, mark, "part int,cells binary").toLocalIterator():
         table[row["part"] * size // 8 : (row["part"] + 1) * size // 8] = np.frombuffer(row["cells"], np.uint8)
-    return spark.sparkContext.broadcast(Filter(table, leading))
+    return spark.sparkContext.broadcast((table, leading))
 
 
-def known(repeated: Filter, keys: np.ndarray) -> np.ndarray:
+def known(repeated: tuple[np.ndarray, int], keys: np.ndarray) -> np.ndarray:
     """True for the keys that a filter of ``repeated_keys`` holds."""
-    size = len(repeated.table) * 8 >> repeated.leading
-    region = (keys >> np.uint64(64 - repeated.leading)) * np.uint64(size)
-    found = np.ones(len(keys), bool)
-    for places in _cells(keys, size):
-        bit = region + places
-        found &= (repeated.table[bit >> np.uint64(3)] >> (np.uint8(7) - (bit & np.uint64(7)).astype(np.uint8))) & 1 > 0
-    return found
+    table, leading = repeated
+    size = len(table) * 8 >> leading
+    region = (keys >> np.uint64(64 - leading)) * np.uint64(size)
+    found = np.arange(len(keys))
+    for probe in range(PROBES):
+        found = found[are_set(table, region[found] + place(keys[found], probe, size))]
+    return marked(found, len(keys))
