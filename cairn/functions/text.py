@@ -1,57 +1,27 @@
-"""Text keys that ignore case and accents, for matching people across exports.
-
-Spark has no Unicode normalisation function. The folding table is therefore derived
-on the driver from Python's Unicode database by one rule - case-fold, decompose
-(NFKD), drop combining marks - for the Latin, Greek and Cyrillic letter blocks, and
-applied on the executors with Spark's own ``translate`` and ``regexp_replace``; no
-Python runs per row.
-"""
+"""Text keys that ignore case and accents, for matching people across exports."""
 
 from __future__ import annotations
 
 import unicodedata
-from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode blocks whose letters may carry accents or fold to several letters.
-FOLD_BLOCKS = ((0x00C0, 0x024F), (0x0370, 0x03FF), (0x0400, 0x04FF), (0x1E00, 0x1EFF), (0xFB00, 0xFB06))
-
 
 def fold_text(value: str | None) -> str | None:
-    """The folding rule itself, for one Python string."""
+    """Trimmed, case-folded text in compatibility decomposition, without combining marks."""
     if value is None:
         return None
     decomposed = unicodedata.normalize("NFKD", value.strip().casefold())
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@lru_cache(maxsize=1)
-def _folding_table() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    singles_from, singles_to, multi = [], [], []
-    for lo, hi in FOLD_BLOCKS:
-        for code in range(lo, hi + 1):
-            ch = chr(code)
-            if not ch.isalpha():
-                continue
-            folded = fold_text(ch)
-            if folded == ch.lower() or folded is None:
-                continue
-            if len(folded) == 1:
-                singles_from.append(ch)
-                singles_to.append(folded)
-            else:
-                multi.append((ch, folded))
-    return "".join(singles_from), "".join(singles_to), tuple(multi)
+def fold_key(col: Column) -> Column:
+    """``fold_text`` of a column. Spark has no Unicode normalisation, so Python folds whole batches."""
 
+    @F.pandas_udf("string")
+    def fold(values: pd.Series) -> pd.Series:
+        return values.map(fold_text, na_action="ignore")
 
-def fold_key(col: Column) -> Column:
-    """Trimmed, case-folded text with accents removed."""
-    src, dst, multi = _folding_table()
-    t = F.trim(col)
-    for ch, folded in multi:
-        t = F.regexp_replace(t, ch, folded)
-    t = F.translate(t, src, dst)
-    t = F.regexp_replace(t, r"\p{M}+", "")
-    return F.lower(t)
+    return fold(col)

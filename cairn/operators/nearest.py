@@ -84,6 +84,8 @@ def nearest_points(
     near = _candidates(indexed, pts, list(keys) + ["cx", "cy"], group, attrs).drop("cx", "cy")
     exact = near.where(F.col("dist") <= F.lit(cell))
 
-    far_points = points.select(*keys, *group).join(exact.select(*keys, *group), list(keys) + group, "left_anti")
+    # As one struct, since two points that lack the same value are the same point.
+    whole = F.struct(*keys, *group).alias("_point")
+    far_points = points.select(*keys, *group, whole).join(exact.select(whole), "_point", "left_anti").drop("_point")
     far = _candidates(seg, far_points, keys, group, attrs)
     return exact.unionByName(far)

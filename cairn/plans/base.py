@@ -6,6 +6,9 @@ Catalyst prunes the columns and pushes the filters each job needs down to the sc
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +17,40 @@ from cairn.sources import editions as editions_src
 from cairn.sources import results as results_src
 from cairn.sources import routes as routes_src
 from cairn.sources import stations as stations_src
+from cairn.session import work_dir
 from cairn.sources.tables import read_table
 
+# Folders of stored stages, by stage, session and the files that it was made from.
+_STORED: dict[tuple, str] = {}
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def stored_stage(*tables: str) -> Callable:
+    """Store what the decorated ``(spark, data_dir)`` function returns, and read it back at every use.
+
+    Many jobs build on the same few tables, several times each. A stage is made once for a
+    session and again when ``tables``, which it is made from, have other files.
+    """
+
+    def decorate(build: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+        @wraps(build)
+        def stage(spark: SparkSession, data_dir: str) -> DataFrame:
+            files = tuple(f for name in tables for f in sorted(table(spark, data_dir, name).inputFiles()))
+            key = build.__module__, build.__name__, spark.sparkContext.applicationId, data_dir, files
+            if key not in _STORED:
+                path = work_dir(spark)
+                build(spark, data_dir).write.parquet(path)
+                _STORED[key] = path
+            return spark.read.parquet(_STORED[key])
+
+        return stage
+
+    return decorate
+
+
 # ---- results and splits -------------------------------------------------------------
 
 def editions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +72,7 @@ def station_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.station_times(runners(spark, data_dir), table(spark, data_dir, "race_editions"), stations(spark, data_dir))
 
 
+@stored_stage("race_results", "race_editions", "aid_stations")
 def kept_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean splits with ``course_id``, ``miles`` and ``runner_id`` carried along."""
     return splits.keep_plausible(station_times(spark, data_dir))
@@ -69,6 +100,7 @@ def draped(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@stored_stage("route_features", "courses", "dem_grids", "dem_cells")
 def course_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course as one 3D line: draped vertices with a height, in (part, seq) order,
     with ``vidx``, ``d`` (2D distance along) and ``total``."""
@@ -76,10 +108,12 @@ def course_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.along(v, ["course_id"], ["part", "seq"])
 
 
+@stored_stage("route_features", "courses", "dem_grids", "dem_cells", "aid_stations")
 def located_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.locate_stations(course_line(spark, data_dir), stations(spark, data_dir))
 
 
+@stored_stage("route_features", "courses", "dem_grids", "dem_cells", "aid_stations")
 def sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Section vertices in published miles, with ``w`` and ``start_seq``."""
     return calibration.build_sections(course_line(spark, data_dir), located_stations(spark, data_dir)).clean

@@ -74,13 +74,12 @@ def elevation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     d = base.draped(spark, data_dir)
     w = Window.partitionBy("course_id", "part").orderBy("seq")
     dx, dy = F.col("x") - F.lag("x").over(w), F.col("y") - F.lag("y").over(w)
-    # A step with a missing height at either end counts as level, so the 3D length
-    # never falls below the 2D length of the same line.
-    dz = F.coalesce(F.col("z") - F.lag("z").over(w), F.lit(0.0))
+    # The 3D line leaves out vertices without a height: each other one follows the last that has one.
+    high = F.when(F.col("z").isNotNull(), F.struct("x", "y", "z"))
+    last = F.last(high, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    rise = [F.pow(F.col(c) - last[c], 2) for c in ("x", "y", "z")]
     steps = elevation.height_changes(d, ["course_id"], ["seq"]).select(
-        "course_id", "z", "change_m",
-        F.hypot(dx, dy).alias("_step"),
-        F.sqrt(F.pow(dx, 2) + F.pow(dy, 2) + F.pow(dz, 2)).alias("_s3"),
+        "course_id", "z", "change_m", F.hypot(dx, dy).alias("_step"), F.sqrt(rise[0] + rise[1] + rise[2]).alias("_s3")
     )
     # One aggregation per course gives both lengths, the climb and the counts.
     return steps.groupBy("course_id").agg(

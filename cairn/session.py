@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: adaptive execution for runtime re-planning and skew
@@ -27,16 +29,10 @@ def build_session(app_name: str = "cairn", master: str | None = None, **conf: st
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """A new folder name below ``spark.checkpoint.dir``, or below the warehouse where that is unset.
 
-    Jobs that cut lineage, keep streaming checkpoints or stage tables write below it.
-    The cluster names it; a job never invents a machine-local folder.
+    Both are shared by the driver and all executors. The name is new at each call, so no
+    job reads what another has left.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jsc_dir.get() if jsc_dir.isDefined() else None
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for working tables")
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/cairn-{uuid.uuid4().hex}"
