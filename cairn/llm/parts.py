@@ -18,6 +18,8 @@ from cairn.llm.words import marked, mixed
 
 # A filter of keys has 2**FILTER_BITS bits (16 MB), however many keys it is asked to hold.
 FILTER_BITS = 27
+# Bytes that a task gathers before it passes them on.
+BATCH_BYTES = 1 << 22
 # Bits set for each key.
 PROBES = 4
 
@@ -54,8 +56,15 @@ def merged(parts: DataFrame, merge: Callable[[int, list[tuple]], Iterator[tuple]
             if rows:
                 yield from merge(part, rows)
 
+        held, size = [], 0
         for row in runs():
-            yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True))], schema=kinds)
+            held.append(dict(zip(names, row, strict=True)))
+            size += 100 + sum(len(x) for x in row if isinstance(x, bytes))
+            if size > BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held, schema=kinds)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, schema=kinds)
 
     spark = parts.sparkSession
     kinds = pa.schema([(n, _KINDS[k]) for n, k in (field.split() for field in schema.split(","))])

@@ -90,8 +90,9 @@ def sort_suffixes(data: np.ndarray) -> np.ndarray:
     rank of what follows, which doubles the sorted length in each round.
     """
     size = len(data)
-    order = np.argsort(leading_bytes(data), kind="stable")
-    lead = leading_bytes(data)[order]
+    lead = leading_bytes(data)
+    order = np.argsort(lead)
+    lead = lead[order]
     new = np.ones(size, bool)
     new[1:] = lead[1:] != lead[:-1]
     # A suffix's rank is the first place of those it ties with; 0 is left for the end.
@@ -104,11 +105,13 @@ def sort_suffixes(data: np.ndarray) -> np.ndarray:
         follow = suffixes + length
         # Past the end, the shorter suffix comes first.
         own, next_rank = rank[suffixes], np.where(follow > size, size - follow, rank[np.minimum(follow, size)])
-        again = np.lexsort((next_rank, own))
-        suffixes, own, next_rank = suffixes[again], own[again], next_rank[again]
+        # Both ranks in one number, of which the second is at least -length.
+        both = own * (size + length + 2) + next_rank + length
+        again = np.argsort(both)
+        suffixes, both = suffixes[again], both[again]
         order[tied] = suffixes
         new = np.ones(len(tied), bool)
-        new[1:] = (own[1:] != own[:-1]) | (next_rank[1:] != next_rank[:-1])
+        new[1:] = both[1:] != both[:-1]
         rank[suffixes] = tied[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))] + 1
         tied = tied[~(new & np.append(new[1:], True))]
         length *= 2
@@ -174,9 +177,8 @@ def repeated_windows(data: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -
     return found
 
 
-def _distinct(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first of each set of equal stretches, and for each stretch the number of its set."""
-    names = span_hashes(data, starts, starts + sizes)
+def _distinct(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each set of stretches with equal hashes, and for each stretch the number of its set."""
     _, first, number = np.unique(names, return_index=True, return_inverse=True)
     return first, number
 
@@ -188,7 +190,7 @@ def _search(part: int, rows: list[tuple]) -> Iterator[tuple]:
     data, size, number = np.concatenate(texts), np.concatenate(sizes).astype(np.int64), np.concatenate(numbers) + shift
     owner, begin = np.concatenate(owners), np.concatenate(begins)
     starts = np.cumsum(size) - size
-    first, same = _distinct(data, starts, size)
+    first, same = _distinct(span_hashes(data, starts, starts + size))
     number = same[number]
     data, size = gathered(data, starts[first], size[first]), size[first]
     bounds = np.append(0, np.cumsum(size))
@@ -238,9 +240,10 @@ def find_passages(texts: DataFrame) -> DataFrame:
                 asked = asked[np.argsort(found.keys[asked], kind="stable")]
                 rows, first, last, keys = (x[asked] for x in found)
                 sizes = last - first + LENGTH
+                hashes = span_hashes(part.data, first, first + sizes)
                 out = []
                 for k, s in cut(keys, bits):
-                    own, number = _distinct(part.data, first[s], sizes[s])
+                    own, number = _distinct(hashes[s])
                     columns = (
                         gathered(part.data, first[s][own], sizes[s][own]),
                         sizes[s][own],
