@@ -99,13 +99,14 @@ def apply_mix(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataF
     Documents are told apart by ``doc_id`` and text. Only the last document of a source is
     cut, after a word. A document taken twice stands in two rows.
     """
-    row = F.xxhash64("doc_id", "source", "text").alias("row_key")
-    sizes = stored(documents.select(row, "source", count_words(F.col("text")).alias("size")))
-    taken = mix_sources(sizes).where("taken > 0").select("row_key", "size", "taken").dropDuplicates(["row_key"])
+    row = F.xxhash64("doc_id", "source", "text")
+    sizes = stored(documents.select(row.alias("row_key"), "source", count_words(F.col("text")).alias("size")))
+    taken = mix_sources(sizes).where("taken > 0").dropDuplicates(["row_key"])
+    taken = taken.select(F.col("row_key").alias("_row"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     # Words of each copy: whole ones first, then what is left.
-    copies = F.expr("transform(sequence(0, (taken - 1) div size), i -> least(size, taken - i * size))")
-    copied = documents.withColumn("row_key", row).join(taken, "row_key").withColumn("_words", F.explode(copies))
+    copies = F.expr("transform(sequence(0, (_taken - 1) div _size), i -> least(_size, _taken - i * _size))")
+    copied = documents.withColumn("_row", row).join(taken, "_row").withColumn("_words", F.explode(copies))
     # Possessive, so that the matcher neither goes back nor nests calls on long texts.
     start = r"regexp_extract(text, concat('^(?:[\\x20\\x09-\\x0D]*+[^\\x20\\x09-\\x0D]++){', _words, '}+'), 0)"
-    text = F.when(F.col("_words") == F.col("size"), F.col("text")).otherwise(F.expr(start))
+    text = F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(F.expr(start))
     return copied.withColumn("text", text).select(documents.columns)
