@@ -12,7 +12,7 @@ The package is organised by role:
                   and pace charts.
 * ``plans``     - the named jobs, each a function of ``(spark, data_dir)``
                   returning a DataFrame.
-* ``streaming`` - Structured Streaming jobs over the tracker feed.
+* ``llm``       - operators that prepare language-model training text; nothing else uses them.
 """
 
 __version__ = "0.1.0"
