@@ -187,6 +187,12 @@ def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unreadable(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents whose text has a recognised language, with all their columns."""
+    """Keep the documents whose text has a letter, with all their columns; a null ``lang`` becomes the predicted one.
+
+    If no document has a ``lang`` to learn from, it stays null.
+    """
     machines = learn(documents.where(~held_out(F.col("doc_id"))))
-    return identify(documents, machines).where(F.col("lang_pred") != UNKNOWN).select(documents.columns)
+    readable = documents.where(_has_letter(F.col("text")))
+    if not machines:
+        return readable
+    return identify(readable, machines).withColumn("lang", F.coalesce("lang", "lang_pred")).select(documents.columns)

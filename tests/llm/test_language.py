@@ -40,3 +40,19 @@ def test_nothing_to_learn_from(spark, empty_dir):
     assert language.languages_of_documents(spark, empty_dir).count() == 0
     frame = spark.createDataFrame([(1, "words")], "doc_id long, text string")
     assert language.identify(frame, None).first()["lang_pred"] == "und"
+
+
+def test_missing_languages_are_filled_in(spark):
+    # Every fifth text has lost its language.
+    rows = make_texts(400)
+    given = [(k, text, lang if k % 5 else None) for k, text, lang in rows] + [(900, "12 -- 3!", "de"), (901, None, None)]
+    frame = spark.createDataFrame(given, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang"] for r in language.drop_unreadable(spark, frame, "").collect()}
+    assert found.keys() == set(range(400))
+    assert all(found[k] == lang for k, _, lang in rows if k % 5)
+    assert sum(found[k] == lang for k, _, lang in rows if k % 5 == 0) > 75
+
+
+def test_texts_stay_if_no_language_is_given(spark):
+    frame = spark.createDataFrame([(1, "words", None), (2, "--", None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in language.drop_unreadable(spark, frame, "").collect()] == [(1, "words", None)]
