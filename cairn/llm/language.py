@@ -28,7 +28,7 @@ FAMILIES = {
     "indic": "bn gu hi mr ne or pa sa si ur",
     "uralic": "et fi hu",
 }
-# The classifier learns from about so many documents of each language, chosen by hash.
+# The classifier learns from about so many different texts of each language, chosen by hash.
 LEARNED_DOCUMENTS = 400
 # Sequences of one to three bytes are counted in so many cells.
 CELLS = 2048
@@ -119,14 +119,15 @@ def predict(machines: Machines, features: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def learn(documents: DataFrame, limit: int = LEARNED_DOCUMENTS) -> Machines | None:
-    """Train on about ``limit`` labelled documents of each ``lang``; None if there are none.
+    """Train on about ``limit`` different labelled texts of each ``lang``; None if there are none.
 
-    Only the counts of these documents reach the driver.
+    Copies of a text count once. Only the counts of the chosen texts reach the driver.
     """
     usable = documents.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select("lang", "text")
-    sizes = F.broadcast(usable.groupBy("lang").count())
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
-    chosen = usable.join(sizes, "lang").where(chance * F.col("count") < limit).select("lang", "text")
+    key = F.xxhash64("text")
+    sizes = F.broadcast(usable.select("lang", key.alias("key")).distinct().groupBy("lang").count())
+    chance = F.pmod(key, F.lit(1 << 30)) / F.lit(1 << 30)
+    chosen = usable.join(sizes, "lang").where(chance * F.col("count") < limit).select("lang", "text").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

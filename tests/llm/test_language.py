@@ -56,3 +56,13 @@ def test_missing_languages_are_filled_in(spark):
 def test_texts_stay_if_no_language_is_given(spark):
     frame = spark.createDataFrame([(1, "words", None), (2, "--", None)], "doc_id long, text string, lang string")
     assert [tuple(r) for r in language.drop_unreadable(spark, frame, "").collect()] == [(1, "words", None)]
+
+
+def test_copies_are_learned_from_once(spark, monkeypatch):
+    # Made-up texts: most German rows are copies of one of two texts.
+    rows = [(f"der die {k}", "de") for k in range(15)] + [("und ich", "de"), ("und du", "de")] * 300
+    rows += [(f"the {k}", "en") for k in range(15)]
+    labels = []
+    monkeypatch.setattr(language, "fit", lambda features, found: labels.extend(found))
+    language.learn(spark.createDataFrame(rows, "text string, lang string"), limit=20)
+    assert (labels.count("de"), labels.count("en")) == (17, 15)
