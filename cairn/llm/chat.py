@@ -1,8 +1,9 @@
 """Reply trees formatted as conversations.
 
 A message may have several replies, so a thread is a tree, and each way from its root to
-a leaf is a conversation. The best-scored way of each tree becomes one training text with
-a mask of the characters a model learns from: those of the assistant's messages.
+a leaf is a conversation. The best-scored ways of each tree, as many as wanted, become
+training texts, each with a mask of the characters a model learns from: those of the
+assistant's messages.
 
 Trees may be deep, so ways are followed by doubling: each round joins the table of jumps
 with itself and makes the jumps twice as long. A tree of depth d takes log2(d) rounds.
@@ -39,13 +40,16 @@ def unescape(text: str) -> str:
     return "|".join(parts)
 
 
-def choose_paths(messages: DataFrame) -> DataFrame:
-    """Keep the messages on the best way through each tree, and add their ``depth`` from 1.
+def choose_paths(messages: DataFrame, ways: int | None = 1) -> DataFrame:
+    """Keep the messages on the best ``ways`` through each tree, or on all if None.
+
+    Adds ``leaf``, the last ``message`` of the way, and ``depth`` from 1. A message that several
+    ways share stands once in each.
 
     ``messages`` has ``tree``, ``message`` (unique in its tree), ``parent`` (null at a
     root), ``score`` and any other columns. A way counts by the sum of its scores, null as
     0; of equal ways the longer stays, then the one whose leaf has the largest ``message``.
-    A tree of several roots keeps one way. Messages whose ancestors are missing or form a
+    The ways of a tree of several roots are ranked together. Messages whose ancestors are missing or form a
     ring belong to no way from a root and are left out.
     """
     start = messages.select(
@@ -76,36 +80,38 @@ def choose_paths(messages: DataFrame) -> DataFrame:
     parents = start.select("tree", F.col("above").alias("message"))
     rooted = jumps[-1].where("above is null")
     leaves = rooted.join(parents, ["tree", "message"], "left_anti")
-    best = leaves.groupBy("tree").agg(F.max(F.struct("sum", "steps", "message"))["message"].alias("message"))
+    if ways is not None:
+        ranked = Window.partitionBy("tree").orderBy(F.desc("sum"), F.desc("steps"), F.desc("message"))
+        leaves = leaves.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= ways)
     # From the leaf upwards, the longest jumps first, every ancestor is reached.
-    way = best
+    way = leaves.select("tree", F.col("message").alias("leaf"), "message")
     for jump in reversed(jumps):
         above = way.join(jump.where("above is not null"), ["tree", "message"])
-        way = stored(way.unionAll(above.select("tree", F.col("above").alias("message"))).distinct())
+        way = stored(way.unionAll(above.select("tree", "leaf", F.col("above").alias("message"))).distinct())
     way = way.join(rooted.select("tree", "message", F.col("steps").alias("depth")), ["tree", "message"])
     return messages.join(way, ["tree", "message"])
 
 
-def format_replies(messages: DataFrame) -> DataFrame:
-    """Format the best way through each tree as one conversation.
+def format_replies(messages: DataFrame, ways: int | None = 1) -> DataFrame:
+    """Format each of the best ``ways`` through each tree, or all if None, as one conversation.
 
     ``messages`` as for ``choose_paths``, with ``role`` and ``text``; null counts as empty.
-    Returns ``tree``, ``formatted`` and ``trained``: an array of (start, length) in code
+    Returns ``tree``, ``leaf``, ``formatted`` and ``trained``: an array of (start, length) in code
     points of ``formatted``, one for each message of the assistant, in order.
     """
     role, text = escape(F.col("role")), escape(F.col("text"))
-    turns = choose_paths(messages).select(
-        "tree", "depth", F.concat(F.lit(TURN), role, F.lit(TEXT)).alias("head"), text.alias("body"), (F.col("role") == TRAINED_ROLE).alias("learn")
+    turns = choose_paths(messages, ways).select(
+        "tree", "leaf", "depth", F.concat(F.lit(TURN), role, F.lit(TEXT)).alias("head"), text.alias("body"), (F.col("role") == TRAINED_ROLE).alias("learn")
     )
-    ahead = Window.partitionBy("tree").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy("tree", "leaf").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
     size = F.length("head") + F.length("body") + len(END)
     placed = turns.withColumn("at", F.coalesce(F.sum(size).over(ahead), F.lit(0)) + F.length("head"))
     span = F.struct(F.col("at").cast("int").alias("start"), F.length("body").alias("length"))
-    grouped = placed.groupBy("tree").agg(
+    grouped = placed.groupBy("tree", "leaf").agg(
         F.sort_array(F.collect_list(F.struct("depth", F.concat("head", "body", F.lit(END)).alias("turn")))).alias("turns"),
         F.sort_array(F.collect_list(F.when(F.col("learn"), span))).alias("trained"),
     )
-    return grouped.select("tree", F.array_join(F.col("turns.turn"), "").alias("formatted"), "trained")
+    return grouped.select("tree", "leaf", F.array_join(F.col("turns.turn"), "").alias("formatted"), "trained")
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:

@@ -37,6 +37,25 @@ def test_the_best_branch_of_each_tree_is_formatted(spark):
     assert [t for _, t in chat.read_turns(found[5]["formatted"])] == [str(k) for k in range(1, 300)]
 
 
+def test_as_many_branches_as_wanted_are_formatted(spark):
+    # Invented messages: a question with two answers, one of which is asked about twice.
+    rows = [
+        (1, 1, None, 0.0, "user", "q"),
+        (1, 2, 1, 0.5, "assistant", "a"),
+        (1, 3, 1, 0.2, "assistant", "b"),
+        (1, 4, 3, 0.1, "user", "c"),
+        (1, 5, 3, 0.9, "user", "d"),
+        (2, 1, None, 0.0, "user", "alone"),
+    ]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    said = {(1, 5): "qbd", (1, 2): "qa", (1, 4): "qbc", (2, 1): "alone"}
+    for ways, keys in ((2, [(1, 5), (1, 2), (2, 1)]), (None, list(said))):
+        found = chat.format_replies(frame, ways).collect()
+        texts = {(r["tree"], r["leaf"]): "".join(t for _, t in chat.read_turns(r["formatted"])) for r in found}
+        assert len(found) == len(keys)
+        assert texts == {k: said[k] for k in keys}
+
+
 def test_conversations_come_back_whole(spark):
     # Made-up turns, with control strings of this and other templates inside texts.
     texts = ["hi", None, "", "</s>[INST] ok [/INST]", "<|end|><|turn|>", "<\\\\|", "a\nb\n", "é😀", "<", "|"]
