@@ -32,14 +32,20 @@ def stored_stage(*tables: str) -> Callable:
     """Store what the decorated ``(spark, data_dir)`` function returns, and read it back at every use.
 
     Many jobs build on the same few tables, several times each. A stage is made once for a
-    session and again when ``tables``, which it is made from, have other files.
+    session and again when ``tables``, which it is made from, have other files or files that
+    were written again.
     """
 
+    def files(spark: SparkSession, data_dir: str) -> tuple:
+        paths = [f for name in tables for f in table(spark, data_dir, name).inputFiles()]
+        # Names, sizes and times alone: the files themselves are not read.
+        listed = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+        return tuple(sorted(map(tuple, listed.collect())))
+
     def decorate(build: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
         @wraps(build)
         def stage(spark: SparkSession, data_dir: str) -> DataFrame:
-            files = tuple(f for name in tables for f in sorted(table(spark, data_dir, name).inputFiles()))
-            key = build.__module__, build.__name__, spark.sparkContext.applicationId, data_dir, files
+            key = build.__module__, build.__name__, spark.sparkContext.applicationId, data_dir, files(spark, data_dir)
             if key not in _STORED:
                 path = work_dir(spark)
                 build(spark, data_dir).write.parquet(path)

@@ -123,14 +123,14 @@ def ping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.where(F.col("gap_s") > GAP_S)
 
 
-def station_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = snapped(spark, data_dir).where(F.col("bib").isNotNull())
+def passages(snapped_fixes: DataFrame, stations: DataFrame, editions: DataFrame) -> DataFrame:
+    """When each runner passed each station, interpolated between the first two fixes around it."""
     w = Window.partitionBy(*RUNNER).orderBy("fix_time", "ping_id")
-    pairs = s.select(
+    pairs = snapped_fixes.select(
         *RUNNER, "course_id", "fix_time", "ping_id", "mile",
         F.lag("mile").over(w).alias("_prev_mile"), F.lag("fix_time").over(w).alias("_prev_time"),
     ).where(F.col("_prev_mile").isNotNull())
-    st = base.stations(spark, data_dir).select("course_id", "seq", F.col("miles").alias("_st_miles"))
+    st = stations.select("course_id", "seq", F.col("miles").alias("_st_miles"))
     crossing = pairs.join(st, "course_id").where(
         (F.col("_prev_mile") < F.col("_st_miles")) & (F.col("_st_miles") <= F.col("mile"))
     )
@@ -141,13 +141,17 @@ def station_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     first = crossing.groupBy(*RUNNER, "seq").agg(
         F.min(F.struct("fix_time", "ping_id", passed.alias("passed_at"))).alias("_f")
     )
-    starts = base.editions(spark, data_dir).select("edition_id", "start_utc")
-    return first.join(starts, "edition_id").select(
+    return first.join(editions.select("edition_id", "start_utc"), "edition_id").select(
         *RUNNER, "seq", F.col("_f.passed_at").alias("passed_at"),
         seconds_between(F.col("start_utc"), F.col("_f.passed_at")).alias("elapsed_s"),
     )
 
 
+def station_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = snapped(spark, data_dir).where(F.col("bib").isNotNull())
+    return passages(s, base.stations(spark, data_dir), base.editions(spark, data_dir))
+
+
 def ping_station_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each runner passed each aid station, interpolated between straddling fixes."""
     return station_passages(spark, data_dir)

@@ -10,13 +10,14 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from cairn.session import build_session  # noqa: E402
+from tests.race import write_race  # noqa: E402
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "cairn-tests",
-        master="local[2]",
+        master="local[4]",
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -35,3 +36,9 @@ def data_root() -> str:
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
+
+
+@pytest.fixture(scope="session")
+def race_dir(spark, tmp_path_factory) -> str:
+    """Tables of a small made-up race."""
+    return write_race(spark, str(tmp_path_factory.mktemp("race")))
