@@ -333,3 +333,7 @@ def quarantined_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     return editions_src.normalize_edition_starts(base.table(spark, data_dir, "race_editions")).quarantine
+
+
+def quarantined_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations_src.load_aid_stations(base.table(spark, data_dir, "aid_stations")).quarantine

@@ -53,8 +53,8 @@ def dense_ids(df: DataFrame, group_col: str, order_col: str, id_col: str) -> Dat
     )
 
 
-def load_race_results(results: DataFrame, editions: DataFrame) -> Loaded:
-    """Clean results: one row per (edition_id, bib) with times in seconds.
+def clean_results(results: DataFrame, editions: DataFrame) -> Loaded:
+    """Results as one row per (edition_id, bib) with times in seconds, not numbered yet.
 
     Identical rows count once. Rows with no bib, with an edition unknown to ``editions``,
     or whose (edition_id, bib) appears with differing values are quarantined with a reason.
@@ -85,7 +85,15 @@ def load_race_results(results: DataFrame, editions: DataFrame) -> Loaded:
         *[F.trim(c).alias(c) for c in ("city", "state", "country")],
         *[duration_seconds(c).alias(f"{c}_s") for c in TIME_COLUMNS],
     )
-    clean = dense_ids(clean, "edition_id", "bib", "runner_id")
-    ordered = ["runner_id", "edition_id", "bib", "first_name", "last_name", "sex", "age", "city", "state",
-               "country"] + [f"{c}_s" for c in TIME_COLUMNS]
-    return Loaded(clean.select(*ordered), quarantine)
+    return Loaded(clean, quarantine)
+
+
+def numbered(clean: DataFrame) -> DataFrame:
+    """Clean results with ``runner_id``: 1 and the number of runners with a smaller (edition_id, bib)."""
+    return dense_ids(clean, "edition_id", "bib", "runner_id").select("runner_id", *clean.columns)
+
+
+def load_race_results(results: DataFrame, editions: DataFrame) -> Loaded:
+    """Clean and numbered results, and the rows set aside (see :func:`clean_results`)."""
+    clean, quarantine = clean_results(results, editions)
+    return Loaded(numbered(clean), quarantine)
