@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.geometry import lerp
 from cairn.operators.lines import segments
-from cairn.operators.nearest import nearest_points
+from cairn.operators.nearest import nearest_points, passes
 from cairn.sources.tables import Loaded
 
 
@@ -33,6 +33,31 @@ def locate_stations(line: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+# A line passes a station where it comes within this distance of it.
+PASS_M = 100.0
+
+
+def choose_passes(line: DataFrame, located: DataFrame, radius: float = PASS_M) -> DataFrame:
+    """Located stations, moved to the pass that fits their mileage where the line passes them more than once.
+
+    On courses with loops or an out-and-back the nearest place may belong to another lap. The
+    fitting pass is the one whose fraction of the line's length is closest to the station's
+    share of the largest mileage; the first one on ties.
+    """
+    seg, station = segments(line, ["course_id"]), ["course_id", "seq"]
+    found = passes(seg, located.select(*station, "qx", "qy"), ["course_id"], ["seq"], radius).drop("qx", "qy")
+    whole = located.select(*station, "total", "miles", F.max("miles").over(Window.partitionBy("course_id")).alias("_all"))
+    fraction = F.col("pos") / F.col("total")
+    off = F.abs(fraction - F.col("miles") / F.col("_all"))
+    place = ["pos", "sx", "sy", "z"]
+    best = found.join(whole, station).groupBy(*station).agg(
+        F.count(F.lit(1)).alias("_passes"),
+        F.min(F.struct(off, fraction.alias("fraction"), F.col("dist").alias("offset_m"), *place)).alias("_best"),
+    ).where(F.col("_passes") > 1)
+    moved = [F.coalesce(F.col(f"_best.{c}"), F.col(c)).alias(c) for c in ("fraction", "offset_m", *place)]
+    return located.join(best, station, "left").select(*station, "station_name", "miles", *moved)
+
+
 def build_sections(line: DataFrame, located: DataFrame) -> Loaded:
     """Section vertices of every course whose station fractions rise with mileage.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.geometry import lerp
@@ -27,28 +27,47 @@ def _cell(c: F.Column, size: float) -> F.Column:
     return F.floor(c / F.lit(size)).cast("long")
 
 
-def _candidates(seg: DataFrame, pts: DataFrame, keys: Sequence[str], group: Sequence[str], attrs: Sequence[str]) -> DataFrame:
-    """Project every point on every segment it is paired with; keep the best per point."""
+def _projection(attrs: Sequence[str]) -> tuple[F.Column, F.Column]:
+    """For a point paired with a segment: the parameter ``u`` of the nearest place, and that place as a struct.
+
+    The struct needs ``u`` as a column and orders places by distance, then by position.
+    """
     ax, ay = F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")
     l2 = ax * ax + ay * ay
     raw_u = ((F.col("qx") - F.col("x0")) * ax + (F.col("qy") - F.col("y0")) * ay) / l2
     u = F.when(l2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), raw_u))).otherwise(F.lit(0.0))
-    projected = pts.join(seg, list(keys)).withColumn("u", u)
     px = lerp(F.col("x0"), F.col("x1"), F.col("u"))
     py = lerp(F.col("y0"), F.col("y1"), F.col("u"))
     pos = F.when(F.col("u") == 1.0, F.col("d1")).otherwise(F.col("d0") + F.col("u") * F.col("len"))
-    best = F.min(
-        F.struct(
-            F.hypot(F.col("qx") - px, F.col("qy") - py).alias("dist"),
-            pos.alias("pos"),
-            F.col("vidx"),
-            F.col("u"),
-            px.alias("sx"),
-            py.alias("sy"),
-            *[lerp(F.col(f"{a}0"), F.col(f"{a}1"), F.col("u")).alias(a) for a in attrs],
-        )
-    ).alias("best")
-    return projected.groupBy(*keys, *group).agg(best).select(*keys, *group, "best.*")
+    place = F.struct(
+        F.hypot(F.col("qx") - px, F.col("qy") - py).alias("dist"),
+        pos.alias("pos"),
+        F.col("vidx"),
+        F.col("u"),
+        px.alias("sx"),
+        py.alias("sy"),
+        *[lerp(F.col(f"{a}0"), F.col(f"{a}1"), F.col("u")).alias(a) for a in attrs],
+    )
+    return u, place
+
+
+def _candidates(seg: DataFrame, pts: DataFrame, keys: Sequence[str], group: Sequence[str], attrs: Sequence[str]) -> DataFrame:
+    """Project every point on every segment it is paired with; keep the best per point."""
+    u, place = _projection(attrs)
+    projected = pts.join(seg, list(keys)).withColumn("u", u)
+    return projected.groupBy(*keys, *group).agg(F.min(place).alias("best")).select(*keys, *group, "best.*")
+
+
+def _in_cells(seg: DataFrame, cell: float) -> DataFrame:
+    """Each segment in every grid cell that its bounding box, widened by one cell, touches."""
+    lo_x = F.least("x0", "x1") - F.lit(cell)
+    hi_x = F.greatest("x0", "x1") + F.lit(cell)
+    lo_y = F.least("y0", "y1") - F.lit(cell)
+    hi_y = F.greatest("y0", "y1") + F.lit(cell)
+    return (
+        seg.withColumn("cx", F.explode(F.sequence(_cell(lo_x, cell), _cell(hi_x, cell))))
+        .withColumn("cy", F.explode(F.sequence(_cell(lo_y, cell), _cell(hi_y, cell))))
+    )
 
 
 def nearest_points(
@@ -72,14 +91,7 @@ def nearest_points(
     seg = seg.select(*keys, *base)
     group = list(point_cols) + ["qx", "qy"]
 
-    lo_x = F.least("x0", "x1") - F.lit(cell)
-    hi_x = F.greatest("x0", "x1") + F.lit(cell)
-    lo_y = F.least("y0", "y1") - F.lit(cell)
-    hi_y = F.greatest("y0", "y1") + F.lit(cell)
-    indexed = (
-        seg.withColumn("cx", F.explode(F.sequence(_cell(lo_x, cell), _cell(hi_x, cell))))
-        .withColumn("cy", F.explode(F.sequence(_cell(lo_y, cell), _cell(hi_y, cell))))
-    )
+    indexed = _in_cells(seg, cell)
     pts = points.select(*keys, *group).withColumn("cx", _cell(F.col("qx"), cell)).withColumn("cy", _cell(F.col("qy"), cell))
     near = _candidates(indexed, pts, list(keys) + ["cx", "cy"], group, attrs).drop("cx", "cy")
     exact = near.where(F.col("dist") <= F.lit(cell))
@@ -89,3 +101,24 @@ def nearest_points(
     far_points = points.select(*keys, *group, whole).join(exact.select(whole), "_point", "left_anti").drop("_point")
     far = _candidates(seg, far_points, keys, group, attrs)
     return exact.unionByName(far)
+
+
+def passes(seg: DataFrame, points: DataFrame, keys: Sequence[str], point_cols: Sequence[str], radius: float) -> DataFrame:
+    """Each time that a line passes a point within ``radius``, with the nearest place of that pass.
+
+    A pass is a stretch of the line that stays within the radius and can't be extended.
+    Arguments and columns are those of :func:`nearest_points`; ``pass_no`` counts the passes of a
+    point from 1 along the line.
+    """
+    attrs = [a for a in ("z", "m") if f"{a}0" in seg.columns]
+    group = [*keys, *point_cols, "qx", "qy"]
+    pts = points.select(*group).withColumn("cx", _cell(F.col("qx"), radius)).withColumn("cy", _cell(F.col("qy"), radius))
+    u, place = _projection(attrs)
+    near = pts.join(_in_cells(seg, radius), [*keys, "cx", "cy"]).withColumn("u", u).withColumn("place", place)
+    near = near.where(F.col("place.dist") <= radius)
+    # A pass goes on from one segment to the next where the vertex between them is within the radius.
+    order = Window.partitionBy(*group).orderBy("vidx")
+    joined = (F.lag("vidx").over(order) == F.col("vidx") - 1) & (F.hypot(F.col("qx") - F.col("x0"), F.col("qy") - F.col("y0")) <= radius)
+    begins = near.withColumn("_begins", F.when(F.coalesce(joined, F.lit(False)), 0).otherwise(1))
+    numbered = begins.withColumn("pass_no", F.sum("_begins").over(order))
+    return numbered.groupBy(*group, "pass_no").agg(F.min("place").alias("best")).select(*group, "pass_no", "best.*")

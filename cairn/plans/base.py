@@ -18,7 +18,7 @@ from cairn.sources import results as results_src
 from cairn.sources import routes as routes_src
 from cairn.sources import stations as stations_src
 from cairn.session import work_dir
-from cairn.sources.tables import read_table
+from cairn.sources.tables import read_table, table_path
 
 # Folders of stored stages, by stage, session and the files that it was made from.
 _STORED: dict[tuple, str] = {}
@@ -37,10 +37,10 @@ def stored_stage(*tables: str) -> Callable:
     """
 
     def files(spark: SparkSession, data_dir: str) -> tuple:
-        paths = [f for name in tables for f in table(spark, data_dir, name).inputFiles()]
         # Names, sizes and times alone: the files themselves are not read.
-        listed = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
-        return tuple(sorted(map(tuple, listed.collect())))
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = listed.load([table_path(data_dir, name) for name in tables])
+        return tuple(sorted(map(tuple, listed.select("path", "length", "modificationTime").collect())))
 
     def decorate(build: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
         @wraps(build)
@@ -127,3 +127,10 @@ def sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrated_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.stitch(sections(spark, data_dir), ["course_id"])
+
+
+@stored_stage("route_features", "courses", "dem_grids", "dem_cells", "aid_stations")
+def looped_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sections as above, for courses that may pass a station more than once."""
+    line = course_line(spark, data_dir)
+    return calibration.build_sections(line, calibration.choose_passes(line, located_stations(spark, data_dir))).clean

@@ -269,6 +269,11 @@ def stitch_calibrated_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.calibrated_route(spark, data_dir)
 
 
+def calibrate_looped_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated routes, also of courses that pass the same place more than once."""
+    return calibration.stitch(base.looped_sections(spark, data_dir), ["course_id"])
+
+
 def measured_line(route: DataFrame, keys: list[str]) -> DataFrame:
     """A route with strictly increasing ``m`` prepared so that ``m`` plays the role of ``d``."""
     return (
