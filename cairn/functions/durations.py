@@ -71,3 +71,34 @@ def is_unreadable(col: Column | str) -> Column:
 def seconds_to_interval(seconds: Column) -> Column:
     """Seconds (possibly fractional) as a day-to-second interval."""
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+
+
+# White space as Unicode defines it.
+SPACE = r"[\p{IsWhite_Space}]+"
+# A clock: hours, minutes and perhaps seconds. Whole days may stand before it.
+CLOCK = r"^(?:([0-9]+) days? )?([0-9]+):([0-5][0-9])(?::([0-5][0-9]))?$"
+# A number with a unit.
+AMOUNT = r"^([0-9]+(?:\.[0-9]+)?) (day|hour|minute|second)s?$"
+UNIT_SECONDS = {"day": 86400, "hour": 3600, "minute": 60, "second": 1}
+
+
+def tidy_text(text: Column) -> Column:
+    """Typed text in lower case, without white space at its ends and with single spaces inside."""
+    return F.lower(F.trim(F.regexp_replace(text, SPACE, " ")))
+
+
+def any_duration_seconds(text: Column) -> Column:
+    """Seconds (double) of a tidy text: a clock, a number with a unit, or days and a clock; NULL for anything else.
+
+    Looser than :func:`duration_seconds`, which reads what result tables accept.
+    """
+
+    def part(group: int) -> Column:
+        return F.coalesce(F.nullif(F.regexp_extract(text, CLOCK, group), F.lit("")).cast("double"), F.lit(0.0))
+
+    unit = F.regexp_extract(text, AMOUNT, 2)
+    factor = F.lit(None).cast("double")
+    for name, seconds in UNIT_SECONDS.items():
+        factor = F.when(unit == name, F.lit(float(seconds))).otherwise(factor)
+    amount = F.nullif(F.regexp_extract(text, AMOUNT, 1), F.lit("")).cast("double")
+    return F.when(text.rlike(CLOCK), part(1) * 86400 + part(2) * 3600 + part(3) * 60 + part(4)).otherwise(amount * factor)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cairn.functions.numbers import plain_decimal, round_tenth
 from cairn.operators import calibration, elevation, lines
 from cairn.operators.elevation import FEET_PER_METRE, METRES_PER_MILE
+from cairn.operators.measures import places_at_levels
 from cairn.operators.simplify import simplify_lines
 from cairn.plans import base
 from cairn.sources import grids as grids_src
@@ -17,6 +18,8 @@ from cairn.sources import routes as routes_src
 LANDMARK_FRACTIONS = (0.0, 0.25, 0.5, 0.75, 1.0)
 MARKER_SPACING_M = 10000.0
 SIMPLIFY_TOLERANCE_M = 10.0
+# Height between two neighbouring height lines.
+CONTOUR_M = 50
 PREVIEW_CHARS = 100
 
 
@@ -242,6 +245,14 @@ def points_at_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.points_at(line, req, ["course_id"]).select("course_id", "distance_m", "x", "y", "z")
 
 
+def contour_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where a course reaches a height line, numbered along the way."""
+    found = places_at_levels(base.course_line(spark, data_dir), ["course_id"], "z", CONTOUR_M)
+    return found.select(
+        "course_id", (F.col("level") * CONTOUR_M).cast("int").alias("height_m"), "place_no", F.col("d").alias("distance_m"), "x", "y"
+    )
+
+
 def aid_station_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published station mileage against the measured line: ratios, fraction, offset."""
     located = base.located_stations(spark, data_dir)

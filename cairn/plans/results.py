@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.durations import is_unreadable, duration_seconds
+from cairn.functions.durations import MISSING_MARKS, any_duration_seconds, duration_seconds, is_unreadable, tidy_text
 from cairn.functions.instants import plus_seconds, seconds_between
 from cairn.plans import base
 from cairn.operators.splits import previous_increment
@@ -337,3 +337,13 @@ def quarantined_editions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations_src.load_aid_stations(base.table(spark, data_dir, "aid_stations")).quarantine
+
+
+def typed_time_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every way in which a time was typed, with its length and the number of fields that hold it."""
+    rows = base.table(spark, data_dir, "race_results").distinct()
+    typed = rows.select(F.explode(F.array(*TIME_COLUMNS)).alias("typed")).where(F.col("typed").isNotNull())
+    # Texts are counted as typed first, so that each one is tidied once.
+    texts = typed.groupBy("typed").agg(F.count(F.lit(1)).alias("_n")).select(tidy_text(F.col("typed")).alias("time_text"), "_n")
+    uses = texts.where(~F.col("time_text").isin(*MISSING_MARKS)).groupBy("time_text").agg(F.sum("_n").alias("uses"))
+    return uses.select("time_text", any_duration_seconds(F.col("time_text")).alias("seconds"), "uses")

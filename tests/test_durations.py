@@ -28,3 +28,24 @@ def test_unreadable_is_flagged_but_missing_is_not(spark):
     df = spark.createDataFrame([("abc",), ("12:3x:00",), ("--",), ("",), (None,), ("3:00:00",)], "t string")
     flags = [r[0] for r in df.select(is_unreadable(F.col("t"))).collect()]
     assert flags == [True, True, False, False, False, False]
+
+
+def test_typed_times_are_catalogued(spark, tmp_path):
+    from cairn.plans import results
+    from tests.race import frame, result
+
+    # Made-up fields, some with odd white space and capitals.
+    typed = {
+        "1 day": 86400, "35.5 HOURS": 127800, " 31:02:13\t": 111733, "31:02:13": 111733, "7:05": 25500, "1 Day  07:02:13": 111733,
+        "2 days 1:00": 176400, "90 minutes": 5400, "1 second": 1, "12:60": None, "soon": None, "1:2": None, ".5 hours": None, "1 day ": 86400,
+        "٣:00": None, "": None, "--": None, " ": None,
+    }
+    rows = [(*result(13, k, None)[:-1], text) for k, text in enumerate(typed)]
+    frame(spark, "race_results", rows + rows[:3]).write.parquet(f"{tmp_path}/race_results.parquet")
+    found = {r["time_text"]: (r["seconds"], r["uses"]) for r in results.typed_time_catalogue(spark, str(tmp_path)).collect()}
+    expected = {}
+    for text, seconds in typed.items():
+        tidy = " ".join(text.lower().split())
+        if tidy not in ("", "--"):
+            expected[tidy] = seconds, expected.get(tidy, (0, 0))[1] + 1
+    assert found == expected
