@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.numbers import plain_decimal, round_tenth
+from cairn.functions.projection import PROJECTIONS, lon_lat
 from cairn.operators import calibration, elevation, lines
 from cairn.operators.elevation import FEET_PER_METRE, METRES_PER_MILE
+from cairn.operators.features import collect_parts, part_vertices
 from cairn.operators.measures import places_at_levels
 from cairn.operators.simplify import simplify_lines
 from cairn.plans import base
 from cairn.sources import grids as grids_src
+from cairn.session import work_dir
 from cairn.sources import routes as routes_src
+from cairn.sources.stores import Store
+from cairn.sources.tables import Loaded
 
 # Shares of a course line's length reported as landmarks: start, quarters, end.
 LANDMARK_FRACTIONS = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -117,7 +122,11 @@ def segment_bearings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_route_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive touching parts of each course joined into as few lines as possible."""
-    v = base.vertices(spark, data_dir)
+    return merge_parts(base.vertices(spark, data_dir), ["x", "y"])
+
+
+def merge_parts(v: DataFrame, ordinates: list[str]) -> DataFrame:
+    """Vertices of lines without gaps: ``course_id, line_no, seq`` and the ordinates."""
     ends = v.groupBy("course_id", "part").agg(
         F.min_by(F.struct("x", "y"), "seq").alias("_first"),
         F.max_by(F.struct("x", "y"), "seq").alias("_last"),
@@ -143,7 +152,7 @@ def merge_route_sections(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "course_id", "line_no",
             (F.col("_offset") + F.col("seq") - F.when(F.col("_joined"), 1).otherwise(0)).cast("int").alias("seq"),
-            "x", "y",
+            *ordinates,
         )
     )
 
@@ -195,6 +204,36 @@ def export_route_ewkt(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def course_features(spark: SparkSession, data_dir: str) -> Loaded:
+    """Each course as one value of several lines, a new line at each gap; courses that can't be projected are set aside."""
+    lines_of = merge_parts(base.draped(spark, data_dir).select("course_id", "part", "seq", "x", "y", "z"), ["x", "y", "z"])
+    features = collect_parts(lines_of, ["course_id"], "line_no", "seq", ["x", "y", "z"]).join(
+        base.table(spark, data_dir, "courses").select("course_id", "srid"), "course_id"
+    )
+    known = F.coalesce(F.col("srid").isin(*PROJECTIONS), F.lit(False))
+    aside = features.where(~known).select("course_id", "srid", F.lit("unknown_coordinate_system").alias("reason"))
+    return Loaded(features.where(known), aside)
+
+
+def export_courses_lonlat(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every course in longitude and latitude, gaps kept as separate lines.
+
+    The features and those set aside are stored as ``features`` and ``quarantine`` in ``folder``,
+    a new one by default, and the vertices are read back from there.
+    """
+    folder = folder or work_dir(spark)
+    stores = []
+    for name, rows in zip(("features", "quarantine"), course_features(spark, data_dir), strict=True):
+        stores.append(Store(spark, f"{folder}/{name}", rows.schema))
+        stores[-1].write(rows)
+    vertices = part_vertices(stores[0].newest(), "line_no", "seq")
+    lon = lat = F.lit(None).cast("double")
+    for srid, projection in PROJECTIONS.items():
+        own = lon_lat(F.col("x"), F.col("y"), projection)
+        lon, lat = (F.when(F.col("srid") == srid, new).otherwise(old) for new, old in zip(own, (lon, lat), strict=True))
+    return vertices.select("course_id", "line_no", "seq", lon.alias("lon"), lat.alias("lat"), "z")
+
+
 def validate_course_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per course: parts, broken joins, repeated vertices, vertices off the grid or without height."""
     d = base.draped(spark, data_dir)
