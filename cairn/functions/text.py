@@ -17,6 +17,11 @@ def fold_text(value: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
+def trimmed(col: Column | str) -> Column:
+    """Text without white space, as Unicode defines it, at its ends."""
+    return F.regexp_replace(col, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+
+
 def fold_key(col: Column) -> Column:
     """``fold_text`` of a column. Spark has no Unicode normalisation, so Python folds whole batches."""
 

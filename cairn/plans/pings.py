@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.instants import clock_reset_bound, epoch_seconds, plus_seconds, seconds_between
-from cairn.operators import lines
+from cairn.functions.text import trimmed
+from cairn.operators import calibration, lines
 from cairn.operators.elevation import pixel_of
-from cairn.operators.nearest import nearest_points
+from cairn.operators.matching import match_fixes
+from cairn.operators.nearest import nearest_points, passes
 from cairn.operators.stops import detect_stops
 from cairn.plans import base
 
@@ -106,7 +108,7 @@ def ping_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(late, 1)).alias("late"),
         F.count(F.when(F.col("fix_time") < clock_reset_bound(), 1)).alias("clock_reset"),
         F.count(F.when(F.col("bib").isNull(), 1)).alias("unpaired"),
-        F.count_distinct(F.lower(F.trim("device_id"))).alias("devices"),
+        F.count_distinct(F.lower(trimmed("device_id"))).alias("devices"),
         F.count_distinct("bib").alias("runners"),
     ).select("edition_id", F.col("rows").cast("bigint"), "pings", F.col("resent").cast("bigint"), "no_fix", "late",
              "clock_reset", "unpaired", "devices", "runners")
@@ -235,7 +237,7 @@ def detect_runner_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_battery_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Battery used and drain rate per tracker device and edition."""
     p = distinct_pings(base.table(spark, data_dir, "tracker_pings")).where(F.col("fix_time") >= clock_reset_bound())
-    keyed = p.withColumn("device", F.upper(F.trim("device_id")))
+    keyed = p.withColumn("device", F.upper(trimmed("device_id")))
     agg = keyed.groupBy("edition_id", "device").agg(
         F.count(F.lit(1)).alias("pings"),
         F.min(F.struct("fix_time", "ping_id", "battery_pct")).alias("_first"),
@@ -253,7 +255,7 @@ def approx_distinct_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct devices and paired runners per edition (HyperLogLog++, 1% error)."""
     p = base.table(spark, data_dir, "tracker_pings")
     return p.groupBy("edition_id").agg(
-        F.approx_count_distinct(F.lower(F.trim("device_id")), 0.01).cast("double").alias("devices"),
+        F.approx_count_distinct(F.lower(trimmed("device_id")), 0.01).cast("double").alias("devices"),
         F.approx_count_distinct("bib", 0.01).cast("double").alias("runners"),
     )
 
@@ -284,18 +286,18 @@ def schedule_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_match_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each runner's fixes matched to a forward-only path along the calibrated route.
+    """Each runner's fixes matched to one forward path along the calibrated route at a plausible speed.
 
-    Fixes are snapped to the route, then taken in time order; a fix whose mileage falls
-    behind the furthest mileage already reached is held at that mileage, so the matched
-    path never runs backwards. ``speed_ok`` is false for steps faster than 3 minutes per
-    mile, an implausible running speed that points at a wrong match.
+    One row for each usable fix of a runner on a calibrated course. ``matched_mile`` and ``offset_m``
+    are NULL where a fix is more than 200 metres off the course or fits no plausible path.
     """
-    s = snapped(spark, data_dir).where(F.col("bib").isNotNull())
-    w = Window.partitionBy(*RUNNER).orderBy("fix_time", "ping_id")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = s.withColumn("matched_mile", F.max("mile").over(upto))
-    step_mi = F.col("matched_mile") - F.lag("matched_mile").over(w)
-    step_s = seconds_between(F.lag("fix_time").over(w), F.col("fix_time"))
-    speed_ok = F.coalesce(step_mi * 180.0 <= step_s, F.lit(True))
-    return matched.select("ping_id", *RUNNER, "fix_time", "mile", "matched_mile", speed_ok.alias("speed_ok"))
+    route = calibration.stitch(base.looped_sections(spark, data_dir), ["course_id"])
+    seg = lines.segments(lines.along(route, ["course_id"], ["vseq"]), ["course_id"])
+    about = [*RUNNER, "ping_id", "fix_time"]
+    fixes = usable_pings(spark, data_dir).where(F.col("bib").isNotNull()).select(
+        "course_id", *about, F.col("x").alias("qx"), F.col("y").alias("qy")
+    )
+    places = passes(seg, fixes, ["course_id"], about, OFF_COURSE_M)
+    matched = match_fixes(places.select(*about, F.col("m").alias("mile"), F.col("dist").alias("offset_m")))
+    on_route = fixes.join(route.select("course_id").distinct(), "course_id", "left_semi")
+    return on_route.select(about).join(matched, [*RUNNER, "ping_id"], "left").select("ping_id", *RUNNER, "fix_time", "matched_mile", "offset_m")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.functions.text import trimmed
 from cairn.sources.tables import Loaded
 
 
 def distinct_stations(stations: DataFrame) -> DataFrame:
     """Stations once each (copies of a row collapse), with trimmed names."""
-    return stations.dropDuplicates(["course_id", "seq"]).withColumn("station_name", F.trim("station_name"))
+    return stations.dropDuplicates(["course_id", "seq"]).withColumn("station_name", trimmed("station_name"))
 
 
 def load_aid_stations(stations: DataFrame) -> Loaded:
@@ -35,8 +36,8 @@ def load_aid_stations(stations: DataFrame) -> Loaded:
     clean = checked.where(~F.col("_course_bad")).select(
         "course_id",
         "seq",
-        F.trim("station_name").alias("station_name"),
-        F.lower(F.trim("station_name")).alias("name_key"),
+        trimmed("station_name").alias("station_name"),
+        F.lower(trimmed("station_name")).alias("name_key"),
         "miles",
         "x",
         "y",

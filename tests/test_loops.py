@@ -5,21 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cairn.plans import courses, tracks
-from tests.race import METRES, even, write_race
-
-
-@pytest.fixture(scope="module")
-def loop_dir(spark, tmp_path_factory) -> str:
-    """A made-up out-and-back course: five miles east and back, past the same station on both ways."""
-    out = [k * METRES / 2 for k in range(11)]
-    line = ", ".join(f"{x} 50" for x in [*out, *out[-2::-1]])
-    places = [(0, "Start", 0.0, 0.0), (1, "Ford", 2.0, 2.0), (2, "Turn", 5.0, 5.0), (3, "Ford", 8.0, 2.0), (4, "Finish", 10.0, 0.0)]
-    return write_race(
-        spark, str(tmp_path_factory.mktemp("loop")),
-        route_features=[(1, 1, 1, f"LINESTRING ({line})")],
-        aid_stations=[(1, seq, name, miles, place * METRES, 58.0) for seq, name, miles, place in places],
-        race_results=[(11, 4, *even(11, 4, 36000)[2:9], "2:00:00", "5:00:00", "8:00:00", *[None] * 12, "10:00:00")],
-    )
+from tests.race import METRES
 
 
 def test_each_station_takes_the_pass_of_its_mileage(spark, loop_dir):
