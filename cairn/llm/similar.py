@@ -180,15 +180,21 @@ def _compare(members: DataFrame, sets: DataFrame, percent: int, all_chunks: bool
         links = _links([np.frombuffer(x, np.uint64) for x in frame["shingles"]], percent)
         return pd.DataFrame([(nodes[a], nodes[b]) for a, b in links], columns=["a", "b"])
 
-    whole = met.join(sets.select("node", "shingles"), "node")
+    # Only sets that have someone to meet are moved, one of each node.
+    own = sets.select("node", "shingles").join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    whole = met.join(own, "node")
     return whole.groupBy("team", "low", "high").applyInPandas(compare, "a binary, b binary")
 
 
 def _link_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Links between distinct sets (``node``, ``shingles``, ``signatures``) that are similar, enough to join all groups."""
+    """Links between sets (``node``, ``shingles``, ``signatures``) that are similar, enough to join all groups.
+
+    Rows of one ``node`` hold equal sets and count once.
+    """
     # Similar sets mostly have the same smallest shingle.
     likeness = F.expr("substring(shingles, 1, 8)").alias("likeness")
-    signed = stored(sets.select("node", likeness, F.explode("signatures").alias("signature")))
+    once = sets.select("node", likeness, "signatures").dropDuplicates(["node"])
+    signed = stored(once.select("node", "likeness", F.explode("signatures").alias("signature")))
     homes = signed.groupBy("signature").agg(F.min(F.struct("node", "likeness"))["likeness"].alias("team"), F.count("*").alias("n"))
     matrix = signed.drop("likeness").join(homes.where("n > 1").drop("n"), "signature")
     links = stored(_compare(matrix.select("team", "node").distinct(), sets, percent, all_chunks=False))
@@ -231,9 +237,7 @@ def group_similar(documents: DataFrame, width: int = WIDTH, percent: int = PERCE
     """
     texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     described = _fingerprints(texts, width, percent)
-    # Copies have equal sets; one row of each is enough.
-    sets = described.where("shingles is not null").select("node", "shingles", "signatures").dropDuplicates(["node"])
-    roots = connect(_link_sets(stored(sets), percent))
+    roots = connect(_link_sets(described.where("shingles is not null"), percent))
     # A text without words is a group of its own.
     own = F.coalesce("node", F.encode(F.col("row").cast("string"), "UTF-8"))
     rooted = described.drop("shingles", "signatures").join(roots, "node", "left").withColumn("root", F.coalesce("root", own))
