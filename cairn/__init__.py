@@ -12,6 +12,7 @@ The package is organised by role:
                   and pace charts.
 * ``plans``     - the named jobs, each a function of ``(spark, data_dir)``
                   returning a DataFrame.
+* ``streaming`` - jobs that follow the tracker feed and keep their tables up to date.
 * ``llm``       - operators that prepare language-model training text; nothing else uses them.
 """
 
