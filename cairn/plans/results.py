@@ -347,3 +347,47 @@ def typed_time_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = typed.groupBy("typed").agg(F.count(F.lit(1)).alias("_n")).select(tidy_text(F.col("typed")).alias("time_text"), "_n")
     uses = texts.where(~F.col("time_text").isin(*MISSING_MARKS)).groupBy("time_text").agg(F.sum("_n").alias("uses"))
     return uses.select("time_text", any_duration_seconds(F.col("time_text")).alias("seconds"), "uses")
+
+
+def cutoff_margins_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the least time before the cutoff with which a past runner still finished in time."""
+    limits = base.table(spark, data_dir, "race_editions").select("edition_id", (F.col("cutoff_hours") * 3600).alias("_limit"))
+    splits = base.kept_splits(spark, data_dir).where(~F.col("is_finish")).join(limits, "edition_id").select(
+        "course_id", "seq", "station_name", (F.col("_limit") - F.col("split_s")).alias("left_s"),
+        F.coalesce(F.col("finish_s") <= F.col("_limit"), F.lit(False)).alias("made_it"),
+    )
+    least = splits.groupBy("course_id", "seq").agg(F.min(F.when(F.col("made_it"), F.col("left_s"))).alias("least_left_s"))
+    late = F.when(F.col("least_left_s").isNotNull(), F.count(F.when(F.col("left_s") < F.col("least_left_s"), 1)))
+    return splits.join(least, ["course_id", "seq"]).groupBy("course_id", "seq", "least_left_s").agg(
+        F.first("station_name").alias("station_name"), F.count(F.lit(1)).alias("runners"), F.count_if("made_it").alias("made_it"),
+        late.alias("too_late"),
+    ).select("course_id", "seq", "station_name", "runners", "made_it", "least_left_s", "too_late")
+
+
+def peak_runners_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most runners on each section at the same moment, and since when they were there.
+
+    Arrivals and departures are added up by second first, so a section has at most one row for
+    each second of the race, however large the field.
+    """
+    timed = base.stations(spark, data_dir).where(F.col("seq") > 0)
+    order = Window.partitionBy("course_id").orderBy("seq")
+    before = timed.select("course_id", "seq", F.lag("seq", 1, 0).over(order).alias("_before"))
+    runner = Window.partitionBy("edition_id", "bib").orderBy("seq")
+    kept = base.kept_splits(spark, data_dir).select(
+        "edition_id", "bib", "course_id", "seq", F.col("split_s").alias("_to"),
+        F.lag("seq", 1, 0).over(runner).alias("_before"), F.lag("split_s", 1, 0).over(runner).alias("_from"),
+    )
+    # A runner without a split at the section's start has an earlier station, or none, before this one.
+    there = kept.join(before, ["course_id", "seq", "_before"])
+    section = ["edition_id", "seq"]
+    steps = F.array(F.struct(F.col("_from").alias("t"), F.lit(1).alias("step")), F.struct(F.col("_to").alias("t"), F.lit(-1).alias("step")))
+    seconds = there.select(*section, F.inline(steps)).groupBy(*section, "t").agg(
+        F.sum("step").alias("step"), F.count(F.when(F.col("step") > 0, 1)).alias("came")
+    )
+    on_it = F.sum("step").over(Window.partitionBy(*section).orderBy("t"))
+    best = seconds.withColumn("_now", on_it).groupBy(*section).agg(
+        F.sum("came").alias("runners"), F.max(F.struct("_now", (-F.col("t")).alias("_since"))).alias("_peak")
+    )
+    peak = F.col("_peak._now")
+    return best.select(*section, "runners", peak.alias("peak"), F.when(peak > 0, -F.col("_peak._since")).alias("peak_from_s"))
