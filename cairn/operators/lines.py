@@ -109,3 +109,52 @@ def slice_from(av: DataFrame, keys: Sequence[str], start_fraction: float) -> Dat
     )
     w = Window.partitionBy(*keys).orderBy("_o", "_pos")
     return cut.unionByName(rest).withColumn("vseq", F.row_number().over(w)).drop("_o", "_pos")
+
+
+# Parts of a line by which pieces and segments find each other.
+BLOCKS = 64
+
+
+def slices(av: DataFrame, ranges: DataFrame, keys: Sequence[str], range_cols: Sequence[str], gap: float = 0.0) -> DataFrame:
+    """The pieces of lines between any two places, many for each line.
+
+    ``ranges`` holds ``keys``, identifying ``range_cols`` and the places ``from_d`` and ``to_d``
+    along the line, in whatever rising measure serves as ``d``. A piece has the point at
+    ``from_d``, the vertices between and the point at ``to_d``, numbered ``vseq`` from 1, with
+    ``d`` and the ordinates, linear within segments. Vertices within ``gap`` of either end are
+    left out. Places off the line move to its nearest end; a range without length gives no rows.
+
+    Lines are cut into blocks, so a range meets only the segments near it.
+    """
+    ords = _cols(av, ORDINATES)
+    ends = av.groupBy(*keys).agg(F.min("d").alias("_lo"), F.max("d").alias("_hi")).where(F.col("_lo") < F.col("_hi"))
+
+    def block(d: Column) -> Column:
+        return F.floor((d - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * BLOCKS)
+
+    seg = segments(av, keys).join(ends, list(keys))
+    seg = seg.withColumn("_first", block(F.col("d0"))).withColumn("_block", F.explode(F.sequence("_first", block(F.col("d1")))))
+    asked = ranges.join(ends, list(keys)).select(
+        *keys, *range_cols, "_lo", "_hi",
+        F.greatest("from_d", "_lo").alias("from_d"), F.least("to_d", "_hi").alias("to_d"),
+    ).where(F.col("from_d") < F.col("to_d")).withColumn("_start", block(F.col("from_d")))
+    asked = asked.withColumn("_block", F.explode(F.sequence("_start", block(F.col("to_d"))))).drop("_lo", "_hi")
+    # A range and a segment may share several blocks; the first of them counts.
+    met = asked.join(seg.drop("_lo", "_hi"), [*keys, "_block"]).where(
+        (F.col("d0") < F.col("to_d")) & (F.col("d1") > F.col("from_d")) & (F.col("_block") == F.greatest("_first", "_start"))
+    )
+
+    def point(d: Column) -> Column:
+        u = (d - F.col("d0")) / F.col("len")
+        return F.struct(d.alias("d"), "vidx", *[lerp(F.col(f"{c}0"), F.col(f"{c}1"), u).alias(c) for c in ords])
+
+    vertex = F.struct(F.col("d1").alias("d"), "vidx", *[F.col(f"{c}1").alias(c) for c in ords])
+    between = (F.col("d1") - F.col("from_d") > gap) & (F.col("to_d") - F.col("d1") > gap)
+    found = F.array_compact(F.array(
+        F.when(F.col("d0") <= F.col("from_d"), point(F.col("from_d"))),
+        F.when(between, vertex),
+        F.when(F.col("d1") >= F.col("to_d"), point(F.col("to_d"))),
+    ))
+    w = Window.partitionBy(*keys, *range_cols).orderBy("_p.d", "_p.vidx")
+    points = met.select(*keys, *range_cols, F.explode(found).alias("_p"))
+    return points.withColumn("vseq", F.row_number().over(w)).select(*keys, *range_cols, "vseq", "_p.d", *[f"_p.{c}" for c in ords])

@@ -125,11 +125,11 @@ def ping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.where(F.col("gap_s") > GAP_S)
 
 
-def passages(snapped_fixes: DataFrame, stations: DataFrame, editions: DataFrame) -> DataFrame:
-    """When each runner passed each station, interpolated between the first two fixes around it."""
-    w = Window.partitionBy(*RUNNER).orderBy("fix_time", "ping_id")
+def passages(snapped_fixes: DataFrame, stations: DataFrame, editions: DataFrame, keys: list[str] = RUNNER) -> DataFrame:
+    """When each runner, or other mover named by ``keys``, passed each station, interpolated between the first two fixes around it."""
+    w = Window.partitionBy(*keys).orderBy("fix_time", "ping_id")
     pairs = snapped_fixes.select(
-        *RUNNER, "course_id", "fix_time", "ping_id", "mile",
+        *keys, "course_id", "fix_time", "ping_id", "mile",
         F.lag("mile").over(w).alias("_prev_mile"), F.lag("fix_time").over(w).alias("_prev_time"),
     ).where(F.col("_prev_mile").isNotNull())
     st = stations.select("course_id", "seq", F.col("miles").alias("_st_miles"))
@@ -140,11 +140,11 @@ def passages(snapped_fixes: DataFrame, stations: DataFrame, editions: DataFrame)
     passed = F.when(share == 1.0, F.col("fix_time")).otherwise(
         plus_seconds(F.col("_prev_time"), share * seconds_between(F.col("_prev_time"), F.col("fix_time")))
     )
-    first = crossing.groupBy(*RUNNER, "seq").agg(
+    first = crossing.groupBy(*keys, "seq").agg(
         F.min(F.struct("fix_time", "ping_id", passed.alias("passed_at"))).alias("_f")
     )
     return first.join(editions.select("edition_id", "start_utc"), "edition_id").select(
-        *RUNNER, "seq", F.col("_f.passed_at").alias("passed_at"),
+        *keys, "seq", F.col("_f.passed_at").alias("passed_at"),
         seconds_between(F.col("start_utc"), F.col("_f.passed_at")).alias("elapsed_s"),
     )
 

@@ -32,19 +32,19 @@ def normalize_sex(col: str = "sex"):
 def dense_ids(df: DataFrame, group_col: str, order_col: str, id_col: str) -> DataFrame:
     """Add ``id_col`` = 1 + number of rows with a smaller (group_col, order_col).
 
-    The pairs must be unique. Only the per-bucket counts (a small table) are ordered
-    globally; the rows themselves are ranked inside their bucket.
+    The pairs must be unique. Rows are ranked inside their bucket and buckets inside their
+    group; only the groups' sizes, one row each, are ordered globally.
     """
     bucket = F.floor(F.col(order_col) / BIB_BUCKET)
     with_bucket = df.withColumn("_bucket", bucket)
     counts = with_bucket.groupBy(group_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy(group_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select(group_col, "_bucket", "_offset")
+    earlier = (Window.unboundedPreceding, -1)
+    in_group = F.sum("_n").over(Window.partitionBy(group_col).orderBy("_bucket").rowsBetween(*earlier))
+    before_group = F.sum("_all").over(Window.orderBy(group_col).rowsBetween(*earlier))
+    groups = counts.groupBy(group_col).agg(F.sum("_n").alias("_all")).select(group_col, F.coalesce(before_group, F.lit(0)).alias("_before"))
+    offsets = counts.withColumn("_in_group", F.coalesce(in_group, F.lit(0))).join(groups, group_col).select(
+        group_col, "_bucket", (F.col("_before") + F.col("_in_group")).alias("_offset")
+    )
     rank = F.row_number().over(Window.partitionBy(group_col, "_bucket").orderBy(order_col))
     return (
         with_bucket.join(offsets, [group_col, "_bucket"])
