@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+# Spark's setting to remove the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name below ``spark.checkpoint.dir``, or below the warehouse if that is unset.
@@ -20,9 +23,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` as Parquet in the shared folder and return the table as read back."""
-    path = shared_folder(frame.sparkSession)
-    frame.write.parquet(path)
+    """Write ``frame`` as Parquet in the shared folder and return the table as read back.
+
+    Nothing reads the shuffles behind a written table again, so their files go at once instead
+    of filling the executors' disks until the job ends.
+    """
+    conf, path = frame.sparkSession.conf, shared_folder(frame.sparkSession)
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
