@@ -24,6 +24,19 @@ def test_each_point_is_answered_once(spark):
     assert all(r["pos"] == pytest.approx(950.0) for r in found.values())
 
 
+def test_pairs_of_points_and_near_segments_are_no_rows(spark):
+    line = spark.createDataFrame([(1, k, 100.0 * k, 0.0) for k in range(20)], "course_id long, seq long, x double, y double")
+    seg = segments(along(line, ["course_id"], ["seq"]), ["course_id"])
+    # One point in each size of cell and one far off the line.
+    distances = [10.0, 200.0, 9000.0]
+    frame = spark.createDataFrame([(1, k, 950.0, y) for k, y in enumerate(distances)], "course_id long, ping_id long, qx double, qy double")
+    near = nearest_points(seg, frame, ["course_id"], ["ping_id"])
+    assert [r["dist"] for r in near.orderBy("ping_id").collect()] == distances
+    # The best of a cell's segments is found without grouping rows by cell.
+    plan = near._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Aggregate" in step and "cx#" in step and "min(" in step]
+
+
 @pytest.fixture(scope="module")
 def flat_dir(spark, tmp_path_factory) -> str:
     """A straight course over three pixels, of which the middle one has no height."""
