@@ -27,7 +27,7 @@ def test_each_point_is_answered_once(spark):
 def test_pairs_of_points_and_near_segments_are_no_rows(spark):
     line = spark.createDataFrame([(1, k, 100.0 * k, 0.0) for k in range(20)], "course_id long, seq long, x double, y double")
     seg = segments(along(line, ["course_id"], ["seq"]), ["course_id"])
-    # One point in each size of cell and one far off the line.
+    # Two points near the line and one far off it.
     distances = [10.0, 200.0, 9000.0]
     frame = spark.createDataFrame([(1, k, 950.0, y) for k, y in enumerate(distances)], "course_id long, ping_id long, qx double, qy double")
     near = nearest_points(seg, frame, ["course_id"], ["ping_id"])
