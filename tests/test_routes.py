@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 
 from cairn.functions.text import fold_text
 from cairn.operators.lines import along, segments
 from cairn.operators.nearest import nearest_points
-from cairn.plans import base, courses, tracks
+from cairn.plans import base, courses, pings, tracks
 
 
 def test_each_point_is_answered_once(spark):
@@ -37,6 +38,38 @@ def test_pairs_of_points_and_near_segments_are_no_rows(spark):
     assert not [step for step in plan.splitlines() if "Aggregate" in step and "cx#" in step and "min(" in step]
 
 
+def test_places_on_long_lines_are_the_nearest(spark):
+    # A winding line of many blocks of segments.
+    xy = [(20.0 * k, 700.0 * math.sin(k / 40)) for k in range(1500)]
+    line = spark.createDataFrame([(1, k, x, y) for k, (x, y) in enumerate(xy)], "course_id long, seq long, x double, y double")
+    seg = segments(along(line, ["course_id"], ["seq"]), ["course_id"])
+    points = [(1, k, 1499.0 * k, 300.0 * (k % 9) ** 2 - 4000.0) for k in range(22)]
+    frame = spark.createDataFrame(points, "course_id long, ping_id long, qx double, qy double")
+
+    def apart(x: float, y: float, k: int) -> float:
+        (x0, y0), (x1, y1) = xy[k : k + 2]
+        u = min(1.0, max(0.0, ((x - x0) * (x1 - x0) + (y - y0) * (y1 - y0)) / ((x1 - x0) ** 2 + (y1 - y0) ** 2)))
+        return math.hypot(x - x0 - u * (x1 - x0), y - y0 - u * (y1 - y0))
+
+    near = nearest_points(seg, frame, ["course_id"], ["ping_id"])
+    found = {r["ping_id"]: r["dist"] for r in near.collect()}
+    assert found == pytest.approx({k: min(apart(x, y, s) for s in range(len(xy) - 1)) for _, k, x, y in points})
+    # The distances of a cell's segments are no condition of a join, which would measure them twice.
+    plan = near._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Join " in step and "array_min" in step]
+
+
+@pytest.mark.parametrize("job", [
+    pings.snap_pings_to_course, pings.ping_station_passages, pings.split_vs_ping_check,
+])
+def test_messages_move_to_their_cell_alone(spark, race_dir, job):
+    found = job(spark, race_dir)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    by_message = [step for step in plan.splitlines() if re.search(r"Aggregate \[ping_id#\d+L\],|Join Inner, \(ping_id#", step)]
+    assert not by_message
+    assert found.count() == found.distinct().count()
+
+
 @pytest.fixture(scope="module")
 def flat_dir(spark, tmp_path_factory) -> str:
     """A straight course over three pixels, of which the middle one has no height."""
