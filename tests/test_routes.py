@@ -59,6 +59,13 @@ def test_places_on_long_lines_are_the_nearest(spark):
     assert not [step for step in plan.splitlines() if "Join " in step and "array_min" in step]
 
 
+def test_only_the_latest_fix_of_each_runner_is_placed(spark, race_dir, monkeypatch):
+    placed, place = [], pings.snap
+    monkeypatch.setattr(pings, "snap", lambda seg, fixes, *more: placed.append(fixes) or place(seg, fixes, *more))
+    found = pings.latest_runner_positions(spark, race_dir).count()
+    assert found == placed[0].count() > 0
+
+
 @pytest.mark.parametrize("job", [
     pings.snap_pings_to_course, pings.ping_station_passages, pings.split_vs_ping_check,
 ])
