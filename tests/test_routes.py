@@ -67,7 +67,7 @@ def test_only_the_latest_fix_of_each_runner_is_placed(spark, race_dir, monkeypat
 
 
 @pytest.mark.parametrize("job", [
-    pings.snap_pings_to_course, pings.ping_station_passages, pings.split_vs_ping_check, pings.off_course_pings,
+    pings.snap_pings_to_course, pings.ping_station_passages, pings.split_vs_ping_check, pings.off_course_pings, pings.schedule_deviation,
 ])
 def test_messages_move_to_their_cell_alone(spark, race_dir, job):
     found = job(spark, race_dir)
