@@ -76,7 +76,7 @@ def identify_unpaired_trackers(spark: SparkSession, data_dir: str) -> DataFrame:
     unpaired = messages.groupBy("edition_id", device).agg(F.count("bib").alias("_paired")).where("_paired = 0").select(*TRACKER)
     usable = pings.usable_pings(spark, data_dir)
     loose = usable.where(F.col("bib").isNull()).select("*", device).join(unpaired, TRACKER, "left_semi")
-    snapped = pings.snap(pings.route_segments(spark, data_dir), loose).join(loose.select("ping_id", "device"), "ping_id")
+    snapped = pings.snap(pings.route_segments(spark, data_dir), loose, ["device"])
     passed = pings.passages(snapped, base.stations(spark, data_dir), base.editions(spark, data_dir), TRACKER)
     usual = pings.split_vs_ping_check(spark, data_dir).groupBy("edition_id", "seq").agg(F.median("diff_s").alias("_shift"))
     expected = F.col("elapsed_s") + F.coalesce("_shift", F.lit(0.0))

@@ -114,3 +114,9 @@ def test_runners_are_numbered_by_edition_and_bib(spark, tmp_path):
     folder = write_race(spark, str(tmp_path), race_results=[even(e, b, 130000) for e, b in reversed(bibs)])
     rows = base.runners(spark, folder).select("runner_id", "edition_id", "bib").orderBy("runner_id").collect()
     assert [tuple(r) for r in rows] == [(k, *key) for k, key in enumerate(bibs, 1)]
+
+
+def test_trackers_stay_with_their_messages(spark, race_dir):
+    plan = safety.identify_unpaired_trackers(spark, race_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # Placed messages keep their device; none is looked up again by number.
+    assert "Join Inner, (ping_id#" not in plan
